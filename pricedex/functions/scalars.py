@@ -168,3 +168,16 @@ def inflation_level(c: str | Column = "yoy_change") -> Column:
         .when(y <= 5, F.lit(MODERATE))
         .otherwise(F.lit(HIGH))
     )
+
+
+def rounded_mean_over(c: str | Column, window, out_type: str) -> Column:
+    """Window form of :func:`rounded_mean`."""
+    s = F.sum(_hundredths(_col(c))).over(window)
+    n = F.count(_col(c)).over(window)
+    return F.when(n > 0, (_round_ratio(s, n) / 100).cast(out_type))
+
+
+def floor_seconds_between(start: str | Column, end: str | Column) -> Column:
+    """Whole seconds from start to end, rounded down (exact on microseconds)."""
+    micros = F.unix_micros(_col(end)) - F.unix_micros(_col(start))
+    return ((micros - F.pmod(micros, F.lit(1_000_000))) / 1_000_000).cast("long")
