@@ -20,6 +20,7 @@ ALERT_THRESHOLD = 5.0
 # Largest value a decimal(10,2) index can hold, and the bound of a decimal(6,2) change.
 MAX_INDEX = 99999999.99
 MAX_CHANGE_HUNDREDTHS = 999999
+INDEX_TYPE_NAME, CHANGE_TYPE_NAME = "decimal(10,2)", "decimal(6,2)"
 
 # A plain unsigned decimal number: digits, optionally a point and more digits.
 NUMERIC_PATTERN = r"^[0-9]+(\.[0-9]+)?$"

@@ -96,16 +96,43 @@ LOAD_LOG = T.StructType(
 STAGING = T.StructType(
     [
         T.StructField("staging_id", T.LongType(), False),
+        T.StructField("source_system", T.StringType()),
         T.StructField("statistic_label", T.StringType()),
         T.StructField("commodity_group", T.StringType()),
         T.StructField("month_year_text", T.StringType()),
         T.StructField("unit", T.StringType()),
         T.StructField("value_text", T.StringType()),
-        T.StructField("source_system", T.StringType()),
-        T.StructField("load_timestamp", T.TimestampType()),
+        T.StructField("loaded_at", T.TimestampType()),
+    ]
+)
+
+QUARANTINE = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("landed_at", T.TimestampType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("commodity_group", T.StringType()),
+        T.StructField("month_year_text", T.StringType()),
+        T.StructField("value_text", T.StringType()),
+    ]
+)
+
+# Which delivery each load batch ran, so that a replayed delivery is recognised.
+DELIVERIES = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("landed_at", T.TimestampType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("rows_inserted", T.LongType()),
     ]
 )
 
+# Tables that exist in a landed seed folder; the others start empty.
+LANDED = {"cpi_export_lines", "cpi_csv_files", "cpi_groups", "cpi_months", "cpi_facts", "cpi_summary",
+          "cpi_load_log"}
+
 SCHEMAS: dict[str, T.StructType] = {
     "cpi_export_lines": EXPORT_LINES,
     "cpi_csv_files": CSV_FILES,
@@ -115,6 +142,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "cpi_summary": SUMMARY,
     "cpi_load_log": LOAD_LOG,
     "cpi_staging": STAGING,
+    "cpi_quarantine": QUARANTINE,
+    "cpi_deliveries": DELIVERIES,
 }
 
 
@@ -137,42 +166,3 @@ def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite") ->
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], SCHEMAS[name])
-
-
-class Warehouse:
-    """The tables of one warehouse root, read lazily with their declared schemas."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
-
-    @property
-    def export_lines(self) -> DataFrame:
-        return self.table("cpi_export_lines")
-
-    @property
-    def csv_files(self) -> DataFrame:
-        return self.table("cpi_csv_files")
-
-    @property
-    def groups(self) -> DataFrame:
-        return self.table("cpi_groups")
-
-    @property
-    def months(self) -> DataFrame:
-        return self.table("cpi_months")
-
-    @property
-    def facts(self) -> DataFrame:
-        return self.table("cpi_facts")
-
-    @property
-    def summary(self) -> DataFrame:
-        return self.table("cpi_summary")
-
-    @property
-    def load_log(self) -> DataFrame:
-        return self.table("cpi_load_log")
