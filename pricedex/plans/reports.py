@@ -108,25 +108,27 @@ def _alerts(wide: DataFrame, threshold: float) -> DataFrame:
     return wide.filter(F.col("yoy_change") > F.lit(threshold))
 
 
-ALERT_ORDER = [F.col("yoy_change").desc(), F.col("group_name").asc(), F.col("full_date").asc()]
+def _alert_order() -> list:
+    """Alerts sort highest change first, then by group name and month."""
+    return [F.col("yoy_change").desc(), F.col("group_name").asc(), F.col("full_date").asc()]
 
 
 def alerts_for_year(facts: DataFrame, months: DataFrame, groups: DataFrame, year: int,
                     threshold: float = S.ALERT_THRESHOLD) -> DataFrame:
     wide = star_join(facts, months.filter(F.col("year") == year), groups)
-    return _alerts(wide, threshold).select("group_name", "full_date", "yoy_change").orderBy(*ALERT_ORDER)
+    return _alerts(wide, threshold).select("group_name", "full_date", "yoy_change").orderBy(*_alert_order())
 
 
 def inflation_alerts(facts: DataFrame, months: DataFrame, groups: DataFrame,
                      threshold: float = S.ALERT_THRESHOLD) -> DataFrame:
     wide = star_join(facts, months, groups)
-    return _alerts(wide, threshold).select("full_date", "group_name", "yoy_change").orderBy(*ALERT_ORDER)
+    return _alerts(wide, threshold).select("full_date", "group_name", "yoy_change").orderBy(*_alert_order())
 
 
 def inflation_alerts_top(facts: DataFrame, months: DataFrame, groups: DataFrame,
                          threshold: float = S.ALERT_THRESHOLD, n: int = 10) -> DataFrame:
     alerts = _alerts(star_join(facts, months, groups), threshold)
-    return _numbered_top(alerts, ALERT_ORDER, n, ["full_date", "group_name", "yoy_change"])
+    return _numbered_top(alerts, _alert_order(), n, ["full_date", "group_name", "yoy_change"])
 
 
 def monthly_summary(facts: DataFrame, months: DataFrame, groups: DataFrame) -> DataFrame:
