@@ -170,7 +170,7 @@ def rebuild_facts_from_exports(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_cpi_refresh(spark: SparkSession, root: str) -> DataFrame:
     wh = _work(spark, root, "stream")
-    query = ST.start_refresh(wh, f"{root.rstrip('/')}/cpi_export_lines.parquet", f"{wh.root}/_stream", NOW)
+    query = ST.start_refresh(wh, root, f"{wh.root}/_stream", NOW, file_glob="cpi_export_lines.parquet")
     query.awaitTermination()
     return ST.current_facts(wh)
 

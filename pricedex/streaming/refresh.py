@@ -53,13 +53,16 @@ def refresh_batch(wh: Warehouse, lines: DataFrame, now: dt.datetime, strict: boo
 
 def start_refresh(wh: Warehouse, source_dir: str, checkpoint_location: str, now: dt.datetime,
                   files_per_trigger: int = 16, available_now: bool = True,
-                  strict: bool = False) -> StreamingQuery:
-    """Start the stream over the Parquet files of export lines landing in ``source_dir``."""
-    stream = (
-        wh.spark.readStream.schema(T.EXPORT_LINES)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(source_dir)
-    )
+                  strict: bool = False, file_glob: str | None = None) -> StreamingQuery:
+    """Start the stream over the Parquet files of export lines landing in ``source_dir``.
+
+    ``file_glob`` narrows the files taken from the folder, for a landing folder that also holds
+    other tables.
+    """
+    reader = wh.spark.readStream.schema(T.EXPORT_LINES).option("maxFilesPerTrigger", files_per_trigger)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    stream = reader.parquet(source_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         refresh_batch(wh, batch, now, strict=strict)
