@@ -10,6 +10,8 @@ and :mod:`pricedex.streaming` take any value.
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -368,6 +370,19 @@ def group_coverage(spark: SparkSession, root: str) -> DataFrame:
     return D.group_coverage(*_fmg(spark, root))
 
 
+def reference_sql() -> dict[str, str]:
+    """Job name -> SQL (DuckDB dialect) that states the job's result over the landed tables.
+
+    The statements live as ``sql/<job>.sql`` beside the code of each job; tests compare both.
+    """
+    here = os.path.dirname(os.path.abspath(__file__))
+    out = {}
+    for path in sorted(glob.glob(os.path.join(here, "**", "sql", "*.sql"), recursive=True)):
+        with open(path) as fh:
+            out[os.path.basename(path)[: -len(".sql")]] = fh.read()
+    return out
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "annotations", "dt", "DataFrame", "SparkSession", "F", "S", "CH", "X", "L", "Q", "SM", "D", "M", "R",
+    "annotations", "dt", "glob", "os", "DataFrame", "SparkSession", "F", "S", "CH", "X", "L", "Q", "SM", "D", "M", "R",
     "CSV", "Warehouse", "new_work_root", "ST"}]
