@@ -39,8 +39,11 @@ COMPARISON_MONTH = dt.date(2024, 6, 1)
 LOOKUP_DATE, LOOKUP_GROUP = dt.date(2025, 10, 1), 1
 RANGE_GROUP, RANGE_LO, RANGE_HI = 5, 300, 350
 DELETE_KEY = (512, 1)
-# Hand-keyed facts (batch_id, date_id, group_id, index_value) of the append check.
-HAND_KEYED = [(1, 512, 1, "130.50"), (1, 1, 1, "-50.00")]
+
+
+def work_warehouse(spark: SparkSession, root: str, label: str) -> Warehouse:
+    """A fresh warehouse under the session's checkpoint folder, seeded from the landed tables."""
+    return _work(spark, root, label)
 
 
 def _wh(spark: SparkSession, root: str) -> Warehouse:
@@ -197,8 +200,8 @@ def delete_observations(spark: SparkSession, root: str) -> DataFrame:
     return M.delete_observation(_work(spark, root, "delete"), *DELETE_KEY)
 
 
-def fact_append(spark: SparkSession, root: str) -> DataFrame:
-    rows = spark.createDataFrame(HAND_KEYED, "batch_id long, date_id long, group_id long, index_value string")
+def fact_append(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
+    """Append hand-keyed rows (batch_id, date_id, group_id, index_value) to a fresh work warehouse."""
     return M.append_facts(_work(spark, root, "append"), rows, NOW)
 
 
