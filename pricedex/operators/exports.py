@@ -207,16 +207,34 @@ def preview(lines: DataFrame, n: int = 5) -> DataFrame:
 
 
 def export_profile(lines: DataFrame) -> DataFrame:
-    """Size, series, groups and month range of each delivery (file_name, landed_at)."""
+    """Size, series, groups and month range of each delivery (file_name, landed_at).
+
+    Each distinct count is its own pre-aggregated shuffle, joined back on the delivery key (one
+    row per delivery), instead of one aggregate that expands every line once per distinct
+    count. Month texts are counted per delivery before they are parsed, so the parser runs once
+    per distinct text of a delivery rather than once per line.
+    """
+    texts = lines.groupBy(*DELIVERY, "month_year_text").agg(F.count(F.lit(1)).alias("_n"))
     month = S.parse_month("month_year_text")
-    return lines.groupBy(*DELIVERY).agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count_distinct("line_no").alias("n_distinct_lines"),
-        F.count_distinct("statistic_label").alias("n_labels"),
-        F.count_distinct("commodity_group").alias("n_groups"),
-        F.min(month).alias("first_month"),
-        F.max(month).alias("last_month"),
-        F.count_if(month.isNull()).alias("n_unparsed_months"),
+    sizes = texts.withColumn("_month", month).groupBy(*DELIVERY).agg(
+        F.sum("_n").cast("long").alias("n_lines"),
+        F.min("_month").alias("first_month"),
+        F.max("_month").alias("last_month"),
+        F.sum(F.when(F.col("_month").isNull(), F.col("_n")).otherwise(F.lit(0))).cast("long").alias("n_unparsed_months"),
+    )
+
+    def distinct_count(column: str, alias: str) -> DataFrame:
+        seen = lines.select(*DELIVERY, column).filter(F.col(column).isNotNull()).distinct()
+        return seen.groupBy(*DELIVERY).agg(F.count(F.lit(1)).alias(alias))
+
+    profile = sizes
+    for column, alias in [("line_no", "n_distinct_lines"), ("statistic_label", "n_labels"),
+                          ("commodity_group", "n_groups")]:
+        profile = profile.join(distinct_count(column, alias), DELIVERY, "left")
+    return profile.select(
+        *DELIVERY, "n_lines",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("n_distinct_lines", "n_labels", "n_groups")],
+        "first_month", "last_month", "n_unparsed_months",
     )
 
 

@@ -33,11 +33,14 @@ def _field(raw: Column) -> Column:
 def parse_csv_files(files: DataFrame) -> DataFrame:
     """One row per data line: file_name, line_no (header = 1) and the five fields by position."""
     text = F.regexp_replace(F.col("csv_text"), f"^{BOM}", "")
-    lines = files.select(
+    # The split array is computed once per file; each exploded line only refers to it, so a
+    # file's text is never scanned again per line.
+    split = files.select("file_name", "landed_at", F.split(text, "\r?\n").alias("_lines"))
+    lines = split.select(
         "file_name",
         "landed_at",
-        F.posexplode(F.split(text, "\r?\n")).alias("pos", "line"),
-        F.size(F.split(text, "\r?\n")).alias("n_parts"),
+        F.posexplode("_lines").alias("pos", "line"),
+        F.size("_lines").alias("n_parts"),
     )
     data = lines.filter((F.col("pos") > 0) & ~((F.col("pos") == F.col("n_parts") - 1) & (F.col("line") == "")))
     parts = F.regexp_extract_all(F.col("line"), F.lit(FIELD_PATTERN), 1)
