@@ -74,15 +74,16 @@ def _month_map() -> Column:
 
 
 def parse_month(c: str | Column = "month_year_text") -> Column:
-    """First day of the month named by ``yyyy Month`` / ``yyyy Mon`` text (any case), else NULL."""
+    """First day of the month named by ``yyyy Month`` / ``yyyy Mon`` text (any case), else NULL.
+
+    One pattern serves as both test and extractor (an empty month word means no match), and the
+    date is assembled from integers, so no text is formatted or re-parsed per row.
+    """
     text = _col(c)
-    year = F.regexp_extract(text, MONTH_PATTERN, 1)
     word = F.lower(F.regexp_extract(text, MONTH_PATTERN, 2))
     month = F.try_element_at(_month_map(), word)
-    return F.when(
-        text.rlike(MONTH_PATTERN) & month.isNotNull(),
-        F.try_to_date(F.format_string("%s-%02d-01", year, month), "yyyy-MM-dd"),
-    )
+    year = F.regexp_extract(text, MONTH_PATTERN, 1)
+    return F.when(month.isNotNull(), F.make_date(year.cast("int"), month, F.lit(1)))
 
 
 def month_index(d: str | Column) -> Column:

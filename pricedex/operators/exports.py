@@ -133,12 +133,14 @@ def surrogate_keys(lines: DataFrame, groups: DataFrame, months: DataFrame, facts
 
 
 def parsed_months(lines: DataFrame) -> DataFrame:
-    """Distinct months that any line's month text names, over all labels."""
-    return (
-        lines.select(S.parse_month("month_year_text").alias("full_date"))
-        .filter(F.col("full_date").isNotNull())
-        .distinct()
-    )
+    """Distinct months that any line's month text names, over all labels.
+
+    """
+    texts = lines.groupBy("month_year_text").agg(F.count(F.lit(1)).alias("_n"))
+    # Parsing under the count keeps it above the first aggregate: the optimizer would otherwise
+    # fold both aggregates into one and parse every line instead of every distinct text.
+    month = F.when(F.col("_n") > 0, S.parse_month("month_year_text"))
+    return texts.select(month.alias("full_date")).filter(F.col("full_date").isNotNull()).distinct()
 
 
 def parse_month_table(lines: DataFrame) -> DataFrame:

@@ -36,9 +36,11 @@ SUCCESS, FAILED = "SUCCESS", "FAILED"
 LOAD_ERROR = "SQL exception during load"
 
 
-def unique_lines(lines: DataFrame) -> DataFrame:
-    """One row per line of a delivery: exact copies (same file, arrival and line number) collapse."""
-    return lines.dropDuplicates(X.LINE_KEY)
+def unique_loadable(lines: DataFrame, groups: DataFrame) -> DataFrame:
+    """Loadable lines, one row per line of a delivery: exact copies (same file, arrival and line
+    number) collapse. Copies are equal in every column, so they pass or fail the rules together
+    and the rules are applied first; only the few surviving lines are shuffled to deduplicate."""
+    return X.loadable_lines(lines, groups).dropDuplicates(X.LINE_KEY)
 
 
 def held_keys(facts: DataFrame, months: DataFrame) -> DataFrame:
@@ -56,7 +58,7 @@ def delivery_keys(lines: DataFrame, groups: DataFrame, held: DataFrame) -> DataF
 
     ``held`` keys are dropped here, so every row is a key the delivery would have to insert.
     """
-    loadable = X.loadable_lines(unique_lines(lines), groups)
+    loadable = unique_loadable(lines, groups)
     fresh = loadable.join(held, KEY, "left_anti")
     return fresh.groupBy(*X.DELIVERY, *KEY).agg(
         F.count(F.lit(1)).alias("n_lines"),
@@ -137,7 +139,7 @@ def plan_loads(lines: DataFrame, groups: DataFrame, held: DataFrame) -> tuple[Da
 def batch_failure_causes(lines: DataFrame, groups: DataFrame, months: DataFrame, facts: DataFrame) -> DataFrame:
     """Per delivery judged alone against the given facts: repeated new keys and oversized values."""
     held = held_keys(facts, months)
-    loadable = X.loadable_lines(unique_lines(lines), groups).join(held, KEY, "left_anti")
+    loadable = unique_loadable(lines, groups).join(held, KEY, "left_anti")
     repeated = (
         loadable.groupBy(*X.DELIVERY, *KEY)
         .agg(F.count(F.lit(1)).alias("n_lines"))
