@@ -13,6 +13,7 @@ cuts, so that every executor can read what another one wrote.
 from __future__ import annotations
 
 import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +24,20 @@ _VERSION = re.compile(r"^v(\d+)$")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raises when the session names none."""
-    found = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The session's shared checkpoint folder.
+
+    On a cluster the session must name one (``spark.checkpoint.dir``), since every executor has
+    to read what another wrote. A local-mode session runs on one machine, so when it names none
+    a fresh folder is made for it and registered as its checkpoint folder.
+    """
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not found:
-        raise RuntimeError("spark.checkpoint.dir is not set: jobs need a shared folder to write to")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set: jobs need a shared folder to write to")
+        found = tempfile.mkdtemp(prefix="pricedex-checkpoints-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(found)
     return found.rstrip("/")
 
 
