@@ -146,11 +146,18 @@ def pct_change(cur: str | Column, prev: str | Column) -> Column:
     """(cur - prev) / prev x 100, rounded half away from zero to 2 places, as decimal(6,2).
 
     NULL when either side is NULL, prev is 0, or the result does not fit decimal(6,2).
-    Computed on exact integers: both values in hundredths, the result in hundredths of a percent.
+
+    Both sides are decimal(10,2), so the quotient is kept to 13 decimal places, and its rounding
+    there cannot cross a tie. With p the previous value in hundredths (at most 10^10), a quotient
+    that is not itself a tie lies at least 1 / (200 p) >= 5e-13 from the nearest tie. Rounding at
+    the 13th place moves it by at most 5e-14, so rounding to 2 places afterwards is exact. A value
+    from a window should be computed into a column first: Spark evaluates a window expression once
+    for every reference to it.
     """
-    c, p = _hundredths(_col(cur)), _hundredths(_col(prev))
-    q = _round_ratio((c - p) * 10000, p)
-    return F.when((p != 0) & (F.abs(q) <= MAX_CHANGE_HUNDREDTHS), (q / 100).cast("decimal(6,2)"))
+    c = _col(cur).cast(INDEX_TYPE_NAME)
+    p = _col(prev).cast(INDEX_TYPE_NAME)
+    r = F.round(F.try_divide((c - p) * F.lit(100), p), 2)
+    return F.when(F.abs(r) <= F.lit(MAX_CHANGE_HUNDREDTHS / 100), r.cast(CHANGE_TYPE_NAME))
 
 
 def rounded_mean(c: str | Column, out_type: str) -> Column:
@@ -172,11 +179,19 @@ def inflation_level(c: str | Column = "yoy_change") -> Column:
     )
 
 
-def rounded_mean_over(c: str | Column, window, out_type: str) -> Column:
-    """Window form of :func:`rounded_mean`."""
-    s = F.sum(_hundredths(_col(c))).over(window)
-    n = F.count(_col(c)).over(window)
-    return F.when(n > 0, (_round_ratio(s, n) / 100).cast(out_type))
+def hundredths(c: str | Column) -> Column:
+    """A decimal value as a whole number of hundredths (long)."""
+    return _hundredths(_col(c))
+
+
+def rounded_mean_from(total_hundredths: str | Column, n: str | Column, out_type: str) -> Column:
+    """Mean from a sum of hundredths and a count, rounded half away from zero to 2 places.
+
+    The window form of :func:`rounded_mean`: compute the sum and count over the window into
+    columns first, then this, so that each window aggregate is evaluated once.
+    """
+    s, k = _col(total_hundredths), _col(n)
+    return F.when(k > 0, (_round_ratio(s, k) / 100).cast(out_type))
 
 
 def floor_seconds_between(start: str | Column, end: str | Column) -> Column:

@@ -23,12 +23,16 @@ def recalculate_changes(facts: DataFrame) -> DataFrame:
     """
     keyed = F.col("group_id").isNotNull() & F.col("date_id").isNotNull()
     w = Window.partitionBy("group_id", keyed.alias("_keyed")).orderBy("date_id", "record_id")
-    prev1 = F.lag("index_value", 1).over(w)
-    prev12 = F.lag("index_value", 12).over(w)
-    return facts.withColumns(
+    # Unkeyed rows get no current value, hence NULL changes. Guarding the input rather than
+    # the result keeps the generated code small enough for the JIT compiler.
+    current = F.when(keyed, F.col("index_value"))
+    earlier = facts.withColumns(
+        {"_prev1": F.lag("index_value", 1).over(w), "_prev12": F.lag("index_value", 12).over(w)}
+    )
+    return earlier.withColumns(
         {
-            "mom_change": F.when(keyed, S.pct_change("index_value", prev1)),
-            "yoy_change": F.when(keyed, S.pct_change("index_value", prev12)),
+            "mom_change": S.pct_change(current, "_prev1"),
+            "yoy_change": S.pct_change(current, "_prev12"),
         }
     ).select(*FACT_COLUMNS)
 
@@ -42,13 +46,18 @@ def calendar_changes(facts: DataFrame, months: DataFrame) -> DataFrame:
     dated = facts.join(F.broadcast(months.select("date_id", "full_date")), "date_id", "left")
     dated = dated.withColumn("_m", S.month_index("full_date"))
     w = Window.partitionBy("group_id").orderBy("_m")
-    at1 = F.max("index_value").over(w.rangeBetween(-1, -1))
-    at12 = F.max("index_value").over(w.rangeBetween(-12, -12))
+    dated = dated.withColumns(
+        {
+            "_at1": F.max("index_value").over(w.rangeBetween(-1, -1)),
+            "_at12": F.max("index_value").over(w.rangeBetween(-12, -12)),
+        }
+    )
     ok = F.col("full_date").isNotNull() & F.col("group_id").isNotNull()
+    current = F.when(ok, F.col("index_value"))
     return dated.select(
         "record_id",
         "full_date",
         "group_id",
-        F.when(ok, S.pct_change("index_value", at1)).alias("mom_change"),
-        F.when(ok, S.pct_change("index_value", at12)).alias("yoy_change"),
+        S.pct_change(current, "_at1").alias("mom_change"),
+        S.pct_change(current, "_at12").alias("yoy_change"),
     )

@@ -180,7 +180,8 @@ def alerts_from_exports(lines: DataFrame, groups: DataFrame, year: int,
     window holds one row per calendar month, so it stays small however large the exports grow."""
     series = first_export_values(lines, groups)
     w = Window.partitionBy("group_id").orderBy("full_date")
-    with_yoy = series.withColumn("yoy_change", S.pct_change("index_value", F.lag("index_value", 12).over(w)))
+    with_prev = series.withColumn("_prev12", F.lag("index_value", 12).over(w))
+    with_yoy = with_prev.withColumn("yoy_change", S.pct_change("index_value", "_prev12"))
     alerts = with_yoy.filter((F.year("full_date") == year) & (F.col("yoy_change") > F.lit(threshold)))
     return (
         alerts.join(groups.select("group_id", "group_name"), "group_id")

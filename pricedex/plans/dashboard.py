@@ -130,10 +130,15 @@ def time_intelligence(facts: DataFrame, months: DataFrame) -> DataFrame:
     )
     last_year = Window.partitionBy("group_id").orderBy("_m").rangeBetween(-12, -12)
     ytd = Window.partitionBy("group_id", "year").orderBy("_m").rangeBetween(Window.unboundedPreceding, 0)
-    return dated.select(
+    windowed = dated.select(
         "group_id", "full_date", "index_value",
         F.max("index_value").over(last_year).alias("index_last_year"),
-        S.rounded_mean_over("index_value", ytd, "decimal(10,2)").alias("ytd_mean_index"),
+        F.sum(S.hundredths("index_value")).over(ytd).alias("_ytd_sum"),
+        F.count("index_value").over(ytd).alias("_ytd_n"),
+    )
+    return windowed.select(
+        "group_id", "full_date", "index_value", "index_last_year",
+        S.rounded_mean_from("_ytd_sum", "_ytd_n", "decimal(10,2)").alias("ytd_mean_index"),
     )
 
 

@@ -100,3 +100,21 @@ def test_same_text_ignores_case_and_accents_not_spaces(spark):
 def test_quarter_label(spark):
     assert _one(spark, S.quarter_label, dt.date(2022, 8, 1), "v date") == "2022-Q3"
     assert _one(spark, S.quarter_label, None, "v date") is None
+
+
+def test_pct_change_equals_exact_fractions(spark):
+    from fractions import Fraction
+    import random
+
+    rng = random.Random(7)
+    pairs = [(rng.randint(0, 10**7), rng.randint(1, 10**7)) for _ in range(3000)]
+    pairs += [(rng.randint(0, 10**10 - 1), rng.randint(1, 10**10 - 1)) for _ in range(3000)]
+    pairs += [(b + b // 200, b) for b in range(200, 20000, 200)]  # exact ties of 0.5%
+    rows = [(str(Decimal(a) / 100), str(Decimal(b) / 100)) for a, b in pairs]
+    got = spark.createDataFrame(rows, "c string, p string").select(
+        S.pct_change(F.col("c").cast("decimal(10,2)"), F.col("p").cast("decimal(10,2)")).alias("r")).collect()
+    for (a, b), row in zip(pairs, got):
+        x = Fraction(a - b, b) * 100
+        q = (1 if x >= 0 else -1) * int(abs(x) * 100 + Fraction(1, 2))
+        want = Decimal(q) / 100 if abs(q) <= 999999 else None
+        assert row["r"] == want, (a, b)
