@@ -190,8 +190,15 @@ def rebuild_from_exports(wh: Warehouse, now: dt.datetime) -> DataFrame:
 
 
 def stage_csv(wh: Warehouse, source_system: str, now: dt.datetime) -> DataFrame:
-    """Replace the staging table with the parsed rows of the landed CSV files."""
-    return wh.publish("cpi_staging", CSV.staged_rows(wh.csv_files, source_system, now))
+    """Replace the staging table with the parsed rows of the landed CSV files.
+
+    The staged text is kept whole; values longer than the declared lengths are counted per
+    column into ``cpi_staging_checks``, published with the staging table, for the loader's
+    monitoring rather than cut or dropped.
+    """
+    staged = wh.publish("cpi_staging", CSV.staged_rows(wh.csv_files, source_system, now))
+    wh.publish("cpi_staging_checks", CSV.staging_length_violations(staged))
+    return staged
 
 
 def quarantine_rejects(wh: Warehouse, label: str = S.CHOSEN_LABEL) -> DataFrame:

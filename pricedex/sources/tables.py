@@ -118,6 +118,15 @@ QUARANTINE = T.StructType(
     ]
 )
 
+# Declared text lengths of staging and how many staged values exceed each one.
+STAGING_CHECKS = T.StructType(
+    [
+        T.StructField("column_name", T.StringType()),
+        T.StructField("max_length", T.IntegerType()),
+        T.StructField("n_violations", T.LongType()),
+    ]
+)
+
 # Which delivery each load batch ran, so that a replayed delivery is recognised.
 DELIVERIES = T.StructType(
     [
@@ -142,6 +151,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "cpi_summary": SUMMARY,
     "cpi_load_log": LOAD_LOG,
     "cpi_staging": STAGING,
+    "cpi_staging_checks": STAGING_CHECKS,
     "cpi_quarantine": QUARANTINE,
     "cpi_deliveries": DELIVERIES,
 }

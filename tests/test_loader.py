@@ -121,3 +121,44 @@ def test_preview_rows_come_from_the_table(spark):
     assert len(got) == 5
     table = {tuple(r) for r in spark.read.parquet(f"{root}/cpi_export_lines.parquet").collect()}
     assert all(tuple(r) in table for r in got)
+
+
+def test_staging_publishes_length_checks(spark):
+    from pricedex.plans import maintenance as M
+    from pricedex.sources.store import Warehouse, new_work_root
+
+    root = data_dir("odd")
+    wh = Warehouse(spark, root, new_work_root(spark, "staging-test"))
+    staged = M.stage_csv(wh, "NSO_CPI_PORTAL", catalog.NOW)
+    checks = {r.column_name: (r.max_length, r.n_violations) for r in wh.table("cpi_staging_checks").collect()}
+    assert set(checks) == {"source_system", "statistic_label", "commodity_group", "month_year_text", "unit",
+                           "value_text"}
+    for column, (limit, n) in checks.items():
+        assert staged.filter(f"char_length({column}) > {limit}").count() == n
+
+
+def test_clustered_facts_let_a_range_read_skip_files(spark):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from pricedex.plans import maintenance as M
+    from pricedex.sources.store import Warehouse, new_work_root
+
+    root = data_dir("sf0.01")
+    wh = Warehouse(spark, root, new_work_root(spark, "cluster-test"))
+    M.cluster_facts(wh, partitions=16)
+    folder = f"{wh.root}/cpi_facts/v{wh.version('cpi_facts')}".removeprefix("file:")
+    touched = total = 0
+    for path in glob.glob(f"{folder}/*.parquet"):
+        meta = pq.ParquetFile(path).metadata
+        names = [meta.schema.column(i).name for i in range(meta.num_columns)]
+        g, d = names.index("group_id"), names.index("date_id")
+        for k in range(meta.num_row_groups):
+            rg = meta.row_group(k)
+            total += rg.num_rows
+            gs, ds = rg.column(g).statistics, rg.column(d).statistics
+            if gs.min <= 5 <= gs.max and ds.min <= 350 and ds.max >= 300:
+                touched += rg.num_rows
+    assert total == B.read(root, "cpi_facts").shape[0]
+    assert touched <= total / 8
