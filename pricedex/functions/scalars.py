@@ -115,14 +115,17 @@ def index_from_text(c: str | Column = "value_text") -> tuple[Column, Column]:
 
     Rounding at the second place only depends on the third fraction digit, so the text is cut
     to three fraction digits before the exact decimal cast; integer parts too long for an index
-    are flagged as overflow without being cast.
+    are flagged as overflow without being cast. The text is split on its point with plain string
+    functions; it is expected to be a validated unsigned decimal (see :func:`is_numeric_text`).
     """
     text = _col(c)
-    whole = F.regexp_replace(F.regexp_extract(text, r"^([0-9]+)", 1), r"^0+(?=[0-9])", "")
-    frac = F.rpad(F.regexp_extract(text, r"\.([0-9]+)$", 1), 3, "0")
-    too_long = F.length(whole) > 9
-    rounded = F.round(F.concat(whole, F.lit("."), frac).try_cast("decimal(13,3)"), 2)
-    overflow = too_long | (rounded > F.lit(MAX_INDEX))
+    has_point = F.instr(text, ".") > 0
+    whole = F.substring_index(text, ".", 1)
+    frac = F.when(has_point, F.substring_index(text, ".", -1)).otherwise(F.lit(""))
+    digits = F.length(F.ltrim(whole, F.lit("0")))
+    cut = F.concat(whole, F.lit("."), F.substring(F.rpad(frac, 3, "0"), 1, 3))
+    rounded = F.round(F.when(digits <= 9, cut).try_cast("decimal(38,3)"), 2)
+    overflow = (digits > 9) | (rounded > F.lit(MAX_INDEX))
     value = F.when(~overflow, rounded.cast("decimal(10,2)"))
     return value, F.coalesce(overflow, F.lit(False))
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricedex.functions import scalars as S
+from pricedex.operators.joins import lookup_join
 
 DELIVERY = ["file_name", "landed_at"]
 LINE_KEY = ["file_name", "landed_at", "line_no"]
@@ -46,12 +47,17 @@ def group_spellings(lines: DataFrame, groups: DataFrame) -> DataFrame:
     return matched.select("commodity_group", "group_id", "n_lines")
 
 
-def with_group_id(lines: DataFrame, groups: DataFrame) -> DataFrame:
-    """Inner join of lines to the group they name; unknown and NULL spellings drop out."""
-    spelling_map = group_spellings(lines, groups).filter(F.col("group_id").isNotNull()).select(
+def with_group_id(lines: DataFrame, groups: DataFrame, spellings_from: DataFrame | None = None) -> DataFrame:
+    """Inner join of lines to the group they name; unknown and NULL spellings drop out.
+
+    The spelling map is built from ``spellings_from`` (default: ``lines``); passing the unfiltered
+    line table lets that scan read the one column it needs instead of repeating the filters.
+    """
+    source = lines if spellings_from is None else spellings_from
+    spelling_map = group_spellings(source, groups).filter(F.col("group_id").isNotNull()).select(
         "commodity_group", "group_id"
     )
-    return lines.join(spelling_map, "commodity_group", "inner")
+    return lookup_join(lines, spelling_map, ["commodity_group"], salt_by=LINE_KEY)
 
 
 def with_month(lines: DataFrame, col: str = "full_date") -> DataFrame:
@@ -67,7 +73,7 @@ def loadable_lines(lines: DataFrame, groups: DataFrame, label: str = S.CHOSEN_LA
     """Lines passing every load rule, with full_date, group_id, index_value and overflow."""
     kept = numeric_filter(series_filter(lines, label))
     kept = with_month(kept).filter(F.col("full_date").isNotNull())
-    return with_index(with_group_id(kept, groups))
+    return with_index(with_group_id(kept, groups, spellings_from=lines))
 
 
 def attach_date_id(lines: DataFrame, months: DataFrame) -> DataFrame:

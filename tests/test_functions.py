@@ -118,3 +118,16 @@ def test_pct_change_equals_exact_fractions(spark):
         q = (1 if x >= 0 else -1) * int(abs(x) * 100 + Fraction(1, 2))
         want = Decimal(q) / 100 if abs(q) <= 999999 else None
         assert row["r"] == want, (a, b)
+
+
+def test_lookup_join_salted_path_equals_broadcast_path(spark):
+    from pricedex.operators.joins import lookup_join
+
+    # Made-up rows: one hot key holding most rows, a few cold ones, one key without a match.
+    big = spark.createDataFrame([(i, "hot" if i % 10 else f"k{i % 7}") for i in range(2000)], "id long, key string")
+    lookup = spark.createDataFrame([("hot", 1), ("k0", 2), ("k3", 3)], "key string, v int")
+    small = lookup_join(big, lookup, ["key"], salt_by=["id"])
+    salted = lookup_join(big, lookup, ["key"], salt_by=["id"], max_broadcast_rows=0, salt_buckets=8)
+    want = sorted(tuple(r) for r in big.join(lookup, "key").select("id", "key", "v").collect())
+    assert sorted(tuple(r) for r in small.select("id", "key", "v").collect()) == want
+    assert sorted(tuple(r) for r in salted.select("id", "key", "v").collect()) == want
