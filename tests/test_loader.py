@@ -147,7 +147,7 @@ def test_clustered_facts_let_a_range_read_skip_files(spark):
 
     root = data_dir("sf0.01")
     wh = Warehouse(spark, root, new_work_root(spark, "cluster-test"))
-    M.cluster_facts(wh, partitions=16)
+    M.cluster_facts(wh, partitions=32)
     folder = f"{wh.root}/cpi_facts/v{wh.version('cpi_facts')}".removeprefix("file:")
     touched = total = 0
     for path in glob.glob(f"{folder}/*.parquet"):
