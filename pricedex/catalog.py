@@ -369,6 +369,10 @@ def inflation_level_mix(spark: SparkSession, root: str) -> DataFrame:
     return D.inflation_level_mix(wh.facts, wh.months)
 
 
+def category_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return D.category_rollup(*_fmg(spark, root))
+
+
 def group_coverage(spark: SparkSession, root: str) -> DataFrame:
     return D.group_coverage(*_fmg(spark, root))
 

@@ -198,3 +198,20 @@ def group_coverage(facts: DataFrame, months: DataFrame, groups: DataFrame) -> Da
         "group_id", "group_name", "group_category", "first_date", "last_date", "n_months",
         (span - F.col("n_months")).alias("n_missing"), "n_null_index",
     )
+
+
+def category_rollup(facts: DataFrame, months: DataFrame, groups: DataFrame,
+                    threshold: float = S.ALERT_THRESHOLD) -> DataFrame:
+    """Per group category and month, the groups reporting and their mean, highest and alerting
+    year-over-year change; the headline total is left out, since it is the sum of the others.
+
+    One aggregate over the star join: partial sums per category travel through the shuffle, never
+    the group rows, so a category holding most groups does not build a hot task.
+    """
+    wide = star_join(facts, months, groups).filter(F.col("group_id") != HEADLINE_GROUP)
+    return wide.groupBy("group_category", "full_date").agg(
+        F.count(F.lit(1)).alias("n_groups"),
+        S.rounded_mean("yoy_change", "decimal(6,2)").alias("mean_yoy"),
+        F.max("yoy_change").alias("max_yoy"),
+        F.count_if(F.col("yoy_change") > F.lit(threshold)).alias("n_alert_groups"),
+    )
