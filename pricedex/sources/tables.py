@@ -127,6 +127,9 @@ STAGING_CHECKS = T.StructType(
     ]
 )
 
+# Progress of the continuous refresh: changes and summary are current for every batch up to here.
+REFRESH_STATE = T.StructType([T.StructField("recalculated_through", T.LongType())])
+
 # Which delivery each load batch ran, so that a replayed delivery is recognised.
 DELIVERIES = T.StructType(
     [
@@ -152,6 +155,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "cpi_load_log": LOAD_LOG,
     "cpi_staging": STAGING,
     "cpi_staging_checks": STAGING_CHECKS,
+    "cpi_refresh_state": REFRESH_STATE,
     "cpi_quarantine": QUARANTINE,
     "cpi_deliveries": DELIVERIES,
 }

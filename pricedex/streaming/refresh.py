@@ -2,9 +2,10 @@
 
 Each micro-batch of new lines goes through the same all-or-nothing batch loader as the batch
 job (:func:`pricedex.plans.maintenance.load_exports`), which settles the deliveries of the
-micro-batch in arrival order against everything loaded before. Then every group's changes are
-recalculated and the summary is refreshed from the facts, so the summary equals the facts after
-each refresh. No delivery is too late: the loader accepts any month whose key is still new, so
+micro-batch in arrival order against everything loaded before. Then changes are recalculated
+and the summary refreshed: every group on the first refresh, afterwards only the groups that
+received rows, so the summary equals the facts after each refresh while a micro-batch's work
+grows with what it loaded rather than with the whole warehouse. No delivery is too late: the loader accepts any month whose key is still new, so
 no watermark drops lines.
 
 Restarts: Structured Streaming's checkpoint records which source files each micro-batch took,
@@ -22,7 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pricedex.operators import changes as CH
 from pricedex.operators import exports as X
+from pricedex.operators import summary as SM
 from pricedex.plans import maintenance as M
 from pricedex.sources import tables as T
 from pricedex.sources.store import Warehouse
@@ -32,19 +35,44 @@ class FailedDeliveries(RuntimeError):
     """Raised by a strict refresh when a delivery's batch failed."""
 
 
+def _recalculate_touched(wh: Warehouse, now: dt.datetime) -> None:
+    """Bring changes and summary up to date with every loaded batch.
+
+    The first refresh recalculates every group and upserts every fact, since the landed changes
+    may be stale. After that a group's changes only move when its rows do, so each refresh
+    recalculates the groups holding facts of batches after the recorded state, and upserts only
+    their facts into the summary. The state is published last: a refresh that dies before it is
+    simply redone on the replayed micro-batch.
+    """
+    state = wh.table("cpi_refresh_state").agg(F.max("recalculated_through").alias("_through")).first()
+    through = state["_through"]
+    top = wh.load_log.agg(F.max("log_id").alias("_top")).first()["_top"]
+    if through is None:
+        M.recalculate(wh)
+        M.refresh_summary(wh, now)
+    elif top is not None and top > through:
+        facts = wh.facts
+        touched = facts.filter(F.col("batch_id") > F.lit(through)).select("group_id").distinct()
+        redone = CH.recalculate_changes(facts.join(touched, "group_id", "left_semi"))
+        kept = facts.join(touched, "group_id", "left_anti").select(*CH.FACT_COLUMNS)
+        redone = redone.checkpoint(eager=True)
+        wh.publish("cpi_facts", kept.unionByName(redone), sort_within=["group_id", "date_id"])
+        wh.publish("cpi_summary", SM.upsert(wh.summary, redone.select(*SM.KEY, *SM.MEASURES), now))
+    if top is not None and (through is None or top > through):
+        wh.publish("cpi_refresh_state", wh.spark.createDataFrame([(int(top),)], T.REFRESH_STATE))
+
+
 def refresh_batch(wh: Warehouse, lines: DataFrame, now: dt.datetime, strict: bool = False) -> DataFrame | None:
     """Load the new deliveries among ``lines``, recalculate changes and refresh the summary.
 
     With ``strict`` a failed delivery raises after it is logged, so the stream stops at it.
+    Returns the delivery runs, or None when every delivery of ``lines`` was loaded before.
     """
     done = wh.table("cpi_deliveries").select(*X.DELIVERY)
     fresh = lines.join(done, X.DELIVERY, "left_anti")
-    if fresh.isEmpty():
-        return None
-    runs = M.load_exports(wh, fresh, now, load_type="INCREMENTAL")
-    M.recalculate(wh)
-    M.refresh_summary(wh, now)
-    if strict:
+    runs = None if fresh.isEmpty() else M.load_exports(wh, fresh, now, load_type="INCREMENTAL")
+    _recalculate_touched(wh, now)
+    if strict and runs is not None:
         failed = runs.filter(F.col("status") == "FAILED").select(*X.DELIVERY).collect()
         if failed:
             raise FailedDeliveries(f"{len(failed)} deliveries failed to load, first: {failed[0]}")

@@ -68,6 +68,13 @@ def test_restart_neither_skips_nor_reloads(spark):
         assert stored[key] == value
     assert len(got) == facts_before
 
+    # Changes equal a full recalculation of the final facts, although later refreshes only
+    # recalculated the groups that received rows.
+    from pricedex.operators import changes as CH
+
+    full = CH.recalculate_changes(wh.facts).select("record_id", "mom_change", "yoy_change")
+    assert full.exceptAll(wh.facts.select("record_id", "mom_change", "yoy_change")).count() == 0
+
     # The summary equals the facts after every refresh.
     summary = wh.summary.select("date_id", "group_id", "index_value", "mom_change", "yoy_change")
     keyed = wh.facts.filter("date_id IS NOT NULL AND group_id IS NOT NULL").select(
