@@ -59,11 +59,11 @@ def load_exports(wh: Warehouse, lines: DataFrame, now: dt.datetime, load_type: s
         F.lit(now).alias("completed_at"),
         F.when(F.col("status") == L.FAILED, F.lit(L.LOAD_ERROR)).alias("error_message"),
     )
-    wh.publish("cpi_facts", facts.select(*FACT_COLUMNS).unionByName(new_facts.select(*FACT_COLUMNS)),
-               sort_within=["group_id", "date_id"])
-    wh.publish("cpi_load_log", log.select(*LOG_COLUMNS).unionByName(log_rows))
+    # Facts, log and ledger only gain rows, so only the new rows are written.
+    wh.append("cpi_facts", new_facts.select(*FACT_COLUMNS), sort_within=["group_id", "date_id"])
+    wh.append("cpi_load_log", log_rows)
     wh.publish("cpi_summary", SM.upsert(wh.summary, new_facts, now))
-    wh.publish("cpi_deliveries", wh.table("cpi_deliveries").unionByName(runs))
+    wh.append("cpi_deliveries", runs)
     return runs
 
 
@@ -161,7 +161,7 @@ def append_facts(wh: Warehouse, rows: DataFrame, now: dt.datetime) -> DataFrame:
             F.lit(None).cast(S.CHANGE_TYPE_NAME).alias("yoy_change"),
             F.lit(now).alias("load_timestamp"),
         ).checkpoint(eager=True)
-        wh.publish("cpi_facts", facts.select(*FACT_COLUMNS).unionByName(new))
+        wh.append("cpi_facts", new.select(*FACT_COLUMNS), sort_within=["group_id", "date_id"])
         wh.publish("cpi_summary", SM.upsert(wh.summary, new, now))
     return judged.select("date_id", "group_id", "index_value", F.lit(accepted).alias("accepted"), "reason")
 

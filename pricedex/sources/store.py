@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricedex.sources import tables as T
 
 _VERSION = re.compile(r"^v(\d+)$")
+_ATTEMPT = re.compile(r"^v(\d+)(?:\.parent)?$")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -64,6 +65,20 @@ def _committed_versions(spark: SparkSession, folder: str) -> list[int]:
     return sorted(out)
 
 
+def _next_version(spark: SparkSession, folder: str) -> int:
+    """A version number no write has used yet, committed or not.
+
+    A write that died leaves its folder or marker behind without ``_SUCCESS``; taking a number
+    past every attempt means a new write never lands on, or inherits a marker from, a dead one.
+    """
+    fs, p, _ = _fs(spark, folder)
+    if not fs.exists(p):
+        return 1
+    used = [int(m.group(1)) for status in fs.listStatus(p)
+            if (m := _ATTEMPT.match(status.getPath().getName()))]
+    return max(used, default=0) + 1
+
+
 class Warehouse:
     """The tables of one warehouse: seed tables read as landed, new versions published under root."""
 
@@ -84,13 +99,60 @@ class Warehouse:
         found = _committed_versions(self.spark, self._folder(name))
         return found[-1] if found else 0
 
+    def _parent(self, name: str, k: int) -> int | None:
+        """The version an appended version ``k`` extends, or None for a complete version."""
+        fs, path, _ = _fs(self.spark, f"{self._folder(name)}/v{k}.parent")
+        if not fs.exists(path):
+            return None
+        stream = fs.open(path)
+        try:
+            return int(stream.readUTF())
+        finally:
+            stream.close()
+
+    def _paths(self, name: str, k: int) -> list[str]:
+        """Parquet folders making up version ``k``: an appended version adds its own rows to its
+        parent's; the chain ends at a complete version or at the seed."""
+        paths = []
+        while k:
+            paths.append(f"{self._folder(name)}/v{k}")
+            parent = self._parent(name, k)
+            if parent is None:
+                return paths
+            k = parent
+        if name in T.LANDED and name not in self.start_empty:
+            paths.append(T.table_path(self.seed, name))
+        return paths
+
     def table(self, name: str) -> DataFrame:
-        k = self.version(name)
-        if k == 0 and name in T.LANDED and name not in self.start_empty:
-            return T.read_table(self.spark, self.seed, name)
-        if k == 0:
+        paths = self._paths(name, self.version(name))
+        if not paths:
             return T.empty_table(self.spark, name)
-        return self.spark.read.schema(T.SCHEMAS[name]).parquet(f"{self._folder(name)}/v{k}")
+        return self.spark.read.schema(T.SCHEMAS[name]).parquet(*paths)
+
+    def append(self, name: str, rows: DataFrame, sort_within: list[str] | None = None) -> DataFrame:
+        """Publish the next version of ``name`` as the current one plus ``rows``.
+
+        Only the new rows are written. The new version names its parent in a small marker file,
+        written before the rows. The version becomes visible when its write commits, like a
+        complete version. The next complete :meth:`publish` ends the chain again.
+        """
+        if self.root is None:
+            raise RuntimeError("this warehouse has no root to publish to")
+        current = self.version(name)
+        k = _next_version(self.spark, self._folder(name))
+        fs, path, _ = _fs(self.spark, f"{self._folder(name)}/v{k}.parent")
+        stream = fs.create(path, False)
+        try:
+            stream.writeUTF(str(current))
+        finally:
+            stream.close()
+        schema = T.SCHEMAS[name]
+        out = rows.select([rows[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        if sort_within:
+            out = out.sortWithinPartitions(*sort_within)
+        out.write.mode("errorifexists").parquet(f"{self._folder(name)}/v{k}")
+        return self.table(name)
 
     def publish(self, name: str, df: DataFrame, sort_within: list[str] | None = None,
                 partitions: list[str] | None = None) -> DataFrame:
@@ -101,7 +163,7 @@ class Warehouse:
         """
         if self.root is None:
             raise RuntimeError("this warehouse has no root to publish to")
-        k = self.version(name) + 1
+        k = _next_version(self.spark, self._folder(name))
         schema = T.SCHEMAS[name]
         out = df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
         if partitions:
