@@ -106,7 +106,7 @@ def _matrix(texts: DataFrame) -> np.ndarray:
     """Features of a bounded sample."""
     rows = texts.mapInArrow(_featurise, "x array<double>").toArrow().column("x")
     flat = np.asarray(pc.list_flatten(rows), np.float64)
-    return flat.reshape(len(rows), -1)
+    return flat.reshape(len(rows), len(flat) // max(1, len(rows)))
 
 
 def _about(df: DataFrame, key: Column, rows: int) -> DataFrame:
