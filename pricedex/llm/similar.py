@@ -8,9 +8,9 @@ short and get merged, the few long ones are only probed for documents that can s
 An index of the whole corpus fits no task, so documents are first dealt into small groups that hold every
 linked pair:
 
-1. *Bands.* The hash range is cut into one band more than two linked sets can differ in elements. So at
-   least one band of a linked pair holds the same elements in both. The content of each band is a key.
-   Unrelated texts share no key, however many common phrases they have.
+1. *Bands.* The hash range is cut into more bands than two linked sets can differ in elements. So some
+   bands of a linked pair hold the same elements in both. The content of each band is a key. Texts with only a
+   phrase in common share too few keys and are left alone.
 2. *Stars.* Each key names as its centre the document that shares the most keys, which in a family of copies is
    the original. Each document is searched for among its centres. That links most of a family with one
    comparison per member, however large the family is.
@@ -37,6 +37,8 @@ from pricedex.llm.words import SPACED, mix, ngrams, slices, word_hashes
 SHINGLE_WORDS, PERCENT = 5, 80
 #: Documents in one index.
 INDEX_ROWS = 500
+#: Keys of 8 bytes that are sent to every executor; more are joined by a shuffle.
+BROADCAST_KEYS = 2_000_000
 
 _STEP = 1.5  # ratio of neighbouring size classes
 _SMALL = 64  # elements up to which sets are compared by their first elements
@@ -52,18 +54,20 @@ def shingle_sets(raw: np.ndarray, at: np.ndarray, n: int) -> list[np.ndarray]:
     return out
 
 
-def band_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which linked sets have at least one in common.
+def band_keys(hashes: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The keys of a set, and how many of them it has in common with any set it links with, at least.
 
     A set takes part in its own size class, and in the next one if a linked set can be that large. Two linked sets
-    of a class differ in at most ``differ`` elements, so of more bands than that one is the same in both. A few
-    bands more make up for those that happen to be empty. Small sets could be unlucky there: they use their first
-    elements instead, of which linked sets share one for certain.
+    of a class differ in at most ``differ`` elements, so all bands but that many are the same in both. There are
+    an eighth more bands than that, which tells copies from texts that share a phrase, and makes up for bands that
+    happen to be empty. Small sets could be unlucky there: they use their first elements instead, of which linked
+    sets share some for certain.
     """
     size = len(hashes)
-    keys = [hashes[:0]]
+    keys, common = [hashes[:0]], [size]
     if size * percent <= _SMALL * 100:
-        keys.append(mix(hashes[:size - -(-percent * size // 100) + 1]))
+        keys.append(mix(hashes[:size - -(-percent * size // 100) + 1 + size // 10]))
+        common.append(1 + percent * size // 1000)
     own = int(log(max(size, 1)) / log(_STEP) + 1e-9)
     classes = [own] + [own + 1] * (size * 100 >= percent * int(_STEP ** (own + 1)))
     for number in classes if size > _SMALL else []:
@@ -74,7 +78,8 @@ def band_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
         full = np.flatnonzero(np.diff(np.append(edges, size)))
         sums = np.add.reduceat(mix(hashes ^ np.uint64(0x5851F42D4C957F2D)), edges[full])
         keys.append(mix(sums + np.uint64(number * 0x10001 + 1) * (full.astype(np.uint64) + np.uint64(1))))
-    return np.concatenate(keys)
+        common.append(len(full) - differ)
+    return np.concatenate(keys), max(1, min(common))
 
 
 def search(queries: list[np.ndarray], index: list[np.ndarray], percent: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -114,13 +119,13 @@ def _sketch(n: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
         for batch in batches:
             for lo, raw, at in slices(batch.column("text")):
                 sets = shingle_sets(raw, at, n)
-                keys = [band_keys(s, percent) for s in sets]
+                keys, common = zip(*(band_keys(s, percent) for s in sets), strict=True)
                 offsets = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
                 rows = batch.slice(lo, len(sets))
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("id"), rows.column("version"), pa.array([len(s) for s in sets], pa.int64()), _set_ids(sets),
-                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys).view(np.int64)))],
-                    ["id", "version", "size", "set_id", "keys"])
+                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys).view(np.int64))),
+                     pa.array(common, pa.int64())], ["id", "version", "size", "set_id", "keys", "common"])
     return run
 
 
@@ -213,13 +218,19 @@ def find_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     spark = docs.sparkSession
     version = F.xxhash64(text_col).alias("version")
     slim = docs.select(F.col(id_col).alias("id"), version, F.col(text_col).alias("text"))
-    schema = schema_with(slim.select("id", "version"), "size long, set_id long, keys array<bigint>")
+    schema = schema_with(slim.select("id", "version"), "size long, set_id long, keys array<bigint>, common long")
     sketches = stage(slim.mapInArrow(_sketch(shingle_words, percent), schema), "sketches")
-    rows = sketches.frame
-
-    keyed = rows.where("set_id is not null").select("set_id", F.explode("keys").alias("key"))
-    shared = stage(keyed.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high").select("key"), "shared-keys").frame
-    member = stage(keyed.join(shared, "key").distinct(), "members").frame
+    rows = stage(sketches.frame.drop("keys", "common"), "set-sizes").frame
+
+    # Nearly all keys belong to one document: only those counted twice are worth their documents' ids.
+    keyed = sketches.frame.where("set_id is not null").select("set_id", "common", F.explode("keys").alias("key"))
+    shared = stage(keyed.groupBy("key").count().where("count > 1").select("key"), "shared-keys").frame
+    shared = F.broadcast(shared) if shared.count() <= BROADCAST_KEYS else shared
+    member = stage(keyed.join(shared, "key").distinct(), "members")
+    sketches.drop()
+    # Texts with a phrase in common share fewer keys than linked ones must.
+    enough = member.frame.groupBy("set_id", "common").count().where("count >= common").select("set_id")
+    member = stage(member.frame.join(enough, "set_id").select("key", "set_id"), "members").frame
 
     # Stars: the centre of a key is the document with the most shared keys.
     weight = member.groupBy("set_id").agg(F.count("*").alias("weight"))
@@ -261,7 +272,7 @@ def find_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     asked = apart.where("part <> largest").select("group", F.explode(F.expr("sequence(0L, pieces - 1)")).alias("salt"), "set_id")
     label = components(links.unionByName(searched(asked, indexed)))
 
-    joined = rows.drop("keys").join(label, rows.set_id == label.node, "left").withColumn("group", F.coalesce("component", "set_id"))
+    joined = rows.join(label, rows.set_id == label.node, "left").withColumn("group", F.coalesce("component", "set_id"))
     best = joined.where("group is not null").groupBy("group").agg(F.min(F.struct(F.col("id").isNull().alias("last"), "id", "version")).alias("first"))
     out = joined.join(best, "group", "left").select(
         "id", "version", "size", F.when(F.col("group").isNull(), F.col("id")).otherwise(F.col("first.id")).alias("first_id"),

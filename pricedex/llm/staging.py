@@ -6,6 +6,8 @@ than computed again, so numbers handed out while it was written stay as they are
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyarrow import fs as arrow_fs
@@ -29,11 +31,27 @@ class Staged:
         folder.getFileSystem(conf).delete(folder, True)
 
 
+_recorders: list[list[Staged]] = []
+
+
+@contextmanager
+def recorded(made: list[Staged]) -> Iterator[None]:
+    """Add the tables staged inside the block to ``made``, so that the caller can drop them later."""
+    _recorders.append(made)
+    try:
+        yield
+    finally:
+        _recorders.pop()
+
+
 def stage(df: DataFrame, label: str) -> Staged:
     """Write ``df`` to a new folder and return a reader of it."""
     path = new_work_root(df.sparkSession, label)
     df.write.option("compression", "zstd").parquet(path)
-    return Staged(df.sparkSession.read.schema(df.schema).parquet(path), path)
+    staged = Staged(df.sparkSession.read.schema(df.schema).parquet(path), path)
+    for made in _recorders:
+        made.append(staged)
+    return staged
 
 
 def new_file_folder(spark: SparkSession, label: str) -> str:
