@@ -26,6 +26,7 @@ from pricedex.plans import dashboard as D
 from pricedex.plans import maintenance as M
 from pricedex.plans import reports as R
 from pricedex.sources import csv_exports as CSV
+from pricedex.sources import tables as T
 from pricedex.sources.store import Warehouse, new_work_root
 from pricedex.streaming import refresh as ST
 
@@ -175,7 +176,7 @@ def rebuild_facts_from_exports(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_cpi_refresh(spark: SparkSession, root: str) -> DataFrame:
     wh = _work(spark, root, "stream")
-    query = ST.start_refresh(wh, root, f"{wh.root}/_stream", NOW, file_glob="cpi_export_lines.parquet")
+    query = ST.start_refresh(wh, T.table_path(root, "cpi_export_lines"), f"{wh.root}/_stream", NOW)
     query.awaitTermination()
     return ST.current_facts(wh)
 
@@ -392,4 +393,4 @@ def reference_sql() -> dict[str, str]:
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "annotations", "dt", "glob", "os", "DataFrame", "SparkSession", "F", "S", "CH", "X", "L", "Q", "SM", "D", "M", "R",
-    "CSV", "Warehouse", "new_work_root", "ST"}]
+    "CSV", "Warehouse", "new_work_root", "ST", "T"}]

@@ -22,8 +22,9 @@ MAX_INDEX = 99999999.99
 MAX_CHANGE_HUNDREDTHS = 999999
 INDEX_TYPE_NAME, CHANGE_TYPE_NAME = "decimal(10,2)", "decimal(6,2)"
 
-# A plain unsigned decimal number: digits, optionally a point and more digits.
-NUMERIC_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
+# A plain unsigned decimal number: digits, optionally a point and more digits, up to the very end
+# (`$` would also match before a final newline).
+NUMERIC_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
 
 # A month text: four-digit year, white space, a month word.
 MONTH_PATTERN = r"^\s*([0-9]{4})\s+([A-Za-z]+)\s*$"

@@ -31,14 +31,35 @@ def _one_value(df: DataFrame, expr, name: str) -> DataFrame:
     return df.agg(expr.alias(name))
 
 
+class LateLines(RuntimeError):
+    """Raised when lines land for a delivery whose batch has already run without them."""
+
+
+def unloaded_lines(wh: Warehouse, lines: DataFrame) -> DataFrame:
+    """The lines of deliveries that no earlier load ran.
+
+    Lines of a delivery that ran before are dropped as a replay if they are the same ones. A part of it
+    that was missing then raises :class:`LateLines`: its batch is closed, and dropping it would lose data.
+    """
+    done = wh.table("cpi_deliveries")
+    again = lines.join(done.select(*X.DELIVERY, "first_line", "last_line"), X.DELIVERY)
+    seen = again.groupBy(*X.DELIVERY, "first_line", "last_line").agg(F.min("line_no").alias("low"), F.max("line_no").alias("high"))
+    late = seen.filter((F.col("low") != F.col("first_line")) | (F.col("high") != F.col("last_line"))).first()
+    if late is not None:
+        raise LateLines(f"{late.file_name} landed at {late.landed_at} was loaded without lines {late.low} to {late.high}")
+    return lines.join(done.select(*X.DELIVERY), X.DELIVERY, "left_anti")
+
+
 def load_exports(wh: Warehouse, lines: DataFrame, now: dt.datetime, load_type: str = "FULL") -> DataFrame:
     """Load every delivery of ``lines`` as one all-or-nothing batch each, in arrival order.
 
     Steps: extend the month dimension with new parseable months; settle every delivery's outcome
     (see :mod:`pricedex.operators.loading`); append the inserted facts with their batch id and NULL
     changes; append one log row per delivery; upsert the inserted facts into the summary.
-    Returns one row per delivery: file_name, landed_at, batch_id, status, rows_inserted.
+    Deliveries that an earlier load ran, successfully or not, are left out, so a rerun inserts nothing.
+    Returns one row per delivery that ran: file_name, landed_at, batch_id, status, rows_inserted.
     """
+    lines = unloaded_lines(wh, lines)
     months = wh.publish("cpi_months", X.date_dim_extend(wh.months, lines))
     facts, log = wh.facts, wh.load_log
     held = L.held_keys(facts, months)
@@ -63,7 +84,8 @@ def load_exports(wh: Warehouse, lines: DataFrame, now: dt.datetime, load_type: s
     wh.append("cpi_facts", new_facts.select(*FACT_COLUMNS), sort_within=["group_id", "date_id"])
     wh.append("cpi_load_log", log_rows)
     wh.publish("cpi_summary", SM.upsert(wh.summary, new_facts, now))
-    wh.append("cpi_deliveries", runs)
+    extent = lines.groupBy(*X.DELIVERY).agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
+    wh.append("cpi_deliveries", runs.join(extent, X.DELIVERY))
     return runs
 
 

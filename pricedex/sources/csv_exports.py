@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 FIELDS = ["statistic_label", "month_year_text", "commodity_group", "unit", "value_text"]
 
-# One field with its leading separator: a quoted field with doubled inner quotes, or bare text.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,"]*)'
+# One field with the comma before it: a quoted field with doubled inner quotes, or bare text. The
+# possessive quantifiers keep nothing to go back to, so a field may be of any length.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,"]*+)'
 BOM = "﻿"
 
 
@@ -33,9 +34,9 @@ def _field(raw: Column) -> Column:
 def parse_csv_files(files: DataFrame) -> DataFrame:
     """One row per data line: file_name, line_no (header = 1) and the five fields by position."""
     text = F.regexp_replace(F.col("csv_text"), f"^{BOM}", "")
-    # The split array is computed once per file; each exploded line only refers to it, so a
+    # Lines end in CRLF; a bare line feed is part of a field. The split array is computed once per file; each exploded line only refers to it, so a
     # file's text is never scanned again per line.
-    split = files.select("file_name", "landed_at", F.split(text, "\r?\n").alias("_lines"))
+    split = files.select("file_name", "landed_at", F.split(text, "\r\n").alias("_lines"))
     lines = split.select(
         "file_name",
         "landed_at",
@@ -43,7 +44,7 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
         F.size("_lines").alias("n_parts"),
     )
     data = lines.filter((F.col("pos") > 0) & ~((F.col("pos") == F.col("n_parts") - 1) & (F.col("line") == "")))
-    parts = F.regexp_extract_all(F.col("line"), F.lit(FIELD_PATTERN), 1)
+    parts = F.regexp_extract_all(F.concat(F.lit(","), F.col("line")), F.lit(FIELD_PATTERN), 1)
     with_parts = data.withColumn("_parts", parts)
     return with_parts.select(
         "file_name",

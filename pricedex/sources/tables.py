@@ -130,7 +130,8 @@ STAGING_CHECKS = T.StructType(
 # Progress of the continuous refresh: changes and summary are current for every batch up to here.
 REFRESH_STATE = T.StructType([T.StructField("recalculated_through", T.LongType())])
 
-# Which delivery each load batch ran, so that a replayed delivery is recognised.
+# Which delivery each load batch ran, so that a replayed delivery is recognised, and its first and
+# last line number, so that a part of it that lands later is not taken for a replay.
 DELIVERIES = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
@@ -138,6 +139,8 @@ DELIVERIES = T.StructType(
         T.StructField("batch_id", T.LongType()),
         T.StructField("status", T.StringType()),
         T.StructField("rows_inserted", T.LongType()),
+        T.StructField("first_line", T.LongType()),
+        T.StructField("last_line", T.LongType()),
     ]
 )
 

@@ -4,15 +4,16 @@ Each micro-batch of new lines goes through the same all-or-nothing batch loader
 job (:func:`pricedex.plans.maintenance.load_exports`), which settles the deliveries of the
 micro-batch in arrival order against everything loaded before. Then changes are recalculated
 and the summary refreshed: every group on the first refresh, afterwards only the groups that
-received rows, so the summary equals the facts after each refresh while a micro-batch's work
-grows with what it loaded rather than with the whole warehouse. No delivery is too late: the loader accepts any month whose key is still new, so
-no watermark drops lines.
+received rows, so the summary equals the facts after each refresh. Facts and summary are still
+rewritten as a whole when a micro-batch loads something. No delivery is too late: the loader accepts
+any month whose key is still new, so no watermark drops lines.
 
 Restarts: Structured Streaming's checkpoint records which source files each micro-batch took,
 so a restart neither skips nor re-reads a file. A micro-batch that is replayed after a crash
 between publishing tables and committing its offsets is made harmless by the delivery ledger
 (``cpi_deliveries``): deliveries already recorded there are dropped before loading, and any
-key they inserted is held anyway.
+key they inserted is held anyway. If a part of a recorded delivery lands only later, the refresh stops
+with an error instead of dropping it.
 """
 
 from __future__ import annotations
@@ -68,29 +69,29 @@ def refresh_batch(wh: Warehouse, lines: DataFrame, now: dt.datetime, strict: boo
     With ``strict`` a failed delivery raises after it is logged, so the stream stops at it.
     Returns the delivery runs, or None when every delivery of ``lines`` was loaded before.
     """
-    done = wh.table("cpi_deliveries").select(*X.DELIVERY)
-    fresh = lines.join(done, X.DELIVERY, "left_anti")
+    fresh = M.unloaded_lines(wh, lines)
     runs = None if fresh.isEmpty() else M.load_exports(wh, fresh, now, load_type="INCREMENTAL")
     _recalculate_touched(wh, now)
     if strict and runs is not None:
-        failed = runs.filter(F.col("status") == "FAILED").select(*X.DELIVERY).collect()
+        failed = runs.filter(F.col("status") == "FAILED").orderBy("batch_id").select(*X.DELIVERY).first()
         if failed:
-            raise FailedDeliveries(f"{len(failed)} deliveries failed to load, first: {failed[0]}")
+            raise FailedDeliveries(f"deliveries failed to load, first: {failed}")
     return runs
 
 
-def start_refresh(wh: Warehouse, source_dir: str, checkpoint_location: str, now: dt.datetime,
-                  files_per_trigger: int = 16, available_now: bool = True,
-                  strict: bool = False, file_glob: str | None = None) -> StreamingQuery:
-    """Start the stream over the Parquet files of export lines landing in ``source_dir``.
+def start_refresh(wh: Warehouse, source: str, checkpoint_location: str, now: dt.datetime,
+                  files_per_trigger: int | None = None, available_now: bool = True,
+                  strict: bool = False) -> StreamingQuery:
+    """Start the stream over the export lines landing in ``source``, a Parquet file or a folder of them.
 
-    ``file_glob`` narrows the files taken from the folder, for a landing folder that also holds
-    other tables.
+    A micro-batch takes every file there is, so a delivery spread over several files is loaded as a whole.
+    ``files_per_trigger`` limits that, for folders where no delivery spans files.
     """
-    reader = wh.spark.readStream.schema(T.EXPORT_LINES).option("maxFilesPerTrigger", files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    stream = reader.parquet(source_dir)
+    reader = wh.spark.readStream.schema(T.EXPORT_LINES)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    # A stream takes a single file only by a pattern, so the last letter is written as one.
+    stream = reader.parquet(f"{source[:-1]}[{source[-1]}]")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         refresh_batch(wh, batch, now, strict=strict)

@@ -8,10 +8,12 @@ import tempfile
 from fractions import Fraction
 
 import pyarrow.parquet as pq
+import pytest
 
 import bruteforce as B
 from conftest import data_dir
 
+from pricedex.plans import maintenance as M
 from pricedex.sources.store import Warehouse
 from pricedex.streaming import refresh as ST
 
@@ -80,3 +82,31 @@ def test_restart_neither_skips_nor_reloads(spark):
     keyed = wh.facts.filter("date_id IS NOT NULL AND group_id IS NOT NULL").select(
         "date_id", "group_id", "index_value", "mom_change", "yoy_change")
     assert keyed.exceptAll(summary).count() == 0
+
+
+def test_table_as_one_file_or_many_parts(spark):
+    """Deliveries cut over part files load as a whole; a part that lands after its delivery stops the refresh."""
+    root = data_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines = pq.read_table(f"{root}/cpi_export_lines.parquet")
+    parts = os.path.join(work, "parts")
+    os.makedirs(parts)
+    for k in range(20):
+        _land(lines.filter([i % 20 == k for i in range(len(lines))]), parts, f"part-{k}.parquet")
+    found = []
+    for name, source in (("file", f"{root}/cpi_export_lines.parquet"), ("folder", parts)):
+        wh = Warehouse(spark, root, os.path.join(work, name))
+        ST.start_refresh(wh, source, os.path.join(work, f"{name}-stream"), NOW).awaitTermination()
+        found.append(sorted(map(str, ST.current_facts(wh).collect())))
+    assert found[0] == found[1]
+
+    # A rerun of the batch loader over the same deliveries inserts nothing, whatever failed before.
+    before = wh.facts.count()
+    assert M.load_exports(wh, wh.export_lines, NOW).isEmpty()
+    assert wh.facts.count() == before
+
+    late = Warehouse(spark, root, os.path.join(work, "late"))
+    some = spark.read.parquet(os.path.join(parts, "part-0.parquet"))
+    ST.refresh_batch(late, some, NOW)
+    with pytest.raises(M.LateLines):
+        ST.refresh_batch(late, spark.read.parquet(os.path.join(parts, "part-1.parquet")), NOW)
