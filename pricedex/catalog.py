@@ -40,6 +40,7 @@ COMPARISON_MONTH = dt.date(2024, 6, 1)
 LOOKUP_DATE, LOOKUP_GROUP = dt.date(2025, 10, 1), 1
 RANGE_GROUP, RANGE_LO, RANGE_HI = 5, 300, 350
 DELETE_KEY = (512, 1)
+REBASE_MONTH = dt.date(2019, 12, 1)
 
 
 def work_warehouse(spark: SparkSession, root: str, label: str) -> Warehouse:
@@ -353,6 +354,11 @@ def time_intelligence(spark: SparkSession, root: str) -> DataFrame:
     return D.time_intelligence(wh.facts, wh.months)
 
 
+def group_rebase(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return D.group_rebase(wh.facts, wh.months, REBASE_MONTH)
+
+
 def peak_yoy(spark: SparkSession, root: str) -> DataFrame:
     return D.peak_yoy(*_fmg(spark, root), REPORT_YEAR)
 

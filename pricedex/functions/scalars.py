@@ -164,6 +164,13 @@ def pct_change(cur: str | Column, prev: str | Column) -> Column:
     return F.when(F.abs(r) <= F.lit(MAX_CHANGE_HUNDREDTHS / 100), r.cast(CHANGE_TYPE_NAME))
 
 
+def rebased(value: str | Column, base: str | Column) -> Column:
+    """value / base x 100, rounded half away from zero to 2 places; NULL if base is 0 or the result is too large."""
+    v, b = hundredths(value), hundredths(base)
+    r = F.when(b != 0, _round_ratio(v * 10_000, b))
+    return F.when(F.abs(r) <= F.lit(round(MAX_INDEX * 100)), (r / 100).cast(INDEX_TYPE_NAME))
+
+
 def rounded_mean(c: str | Column, out_type: str) -> Column:
     """Aggregate: exact mean of the non-NULL values, rounded half away from zero to 2 places."""
     s = F.sum(_hundredths(_col(c)))

@@ -250,10 +250,10 @@ STAGES = ["staged", "chosen_series", "numeric", "known_group", "valid_month", "n
 
 
 def load_stage_counts(lines: DataFrame, groups: DataFrame, months: DataFrame, facts: DataFrame) -> DataFrame:
-    """Lines surviving each successive load rule, in one pass over the lines.
+    """Lines surviving each successive load rule.
 
-    Each line gets flags from left joins (group spelling map, held fact months) and the stage
-    counts are conditional counts, so the line table is scanned once.
+    Lines are counted per month, group and rule outcome before the held facts are joined, so that join
+    sees a few rows per month and group, however many lines there are.
     """
     spelling_map = group_spellings(lines, groups).select("commodity_group", "group_id")
     held = (
@@ -263,25 +263,23 @@ def load_stage_counts(lines: DataFrame, groups: DataFrame, months: DataFrame, fa
         .distinct()
         .withColumn("_held", F.lit(True))
     )
-    flagged = (
-        lines.select("statistic_label", "value_text", "commodity_group", "month_year_text")
-        .join(spelling_map, "commodity_group", "left")
-        .withColumn("full_date", S.parse_month("month_year_text"))
-        .join(held, ["full_date", "group_id"], "left")
+    chosen = F.coalesce(S.is_chosen_series("statistic_label"), F.lit(False))
+    tallied = (
+        lookup_join(lines, spelling_map, ["commodity_group"], salt_by=LINE_KEY, how="left")
+        .groupBy(S.parse_month("month_year_text").alias("full_date"), "group_id", chosen.alias("_chosen"),
+                 F.coalesce(S.is_numeric_text("value_text"), F.lit(False)).alias("_numeric"))
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
-    s1 = S.is_chosen_series("statistic_label")
-    s2 = s1 & S.is_numeric_text("value_text")
+    flagged = tallied.join(held, ["full_date", "group_id"], "left")
+    s1 = F.col("_chosen")
+    s2 = s1 & F.col("_numeric")
     s3 = s2 & F.col("group_id").isNotNull()
     s4 = s3 & F.col("full_date").isNotNull()
     s5 = s4 & F.col("_held").isNull()
-    counts = flagged.agg(
-        F.count(F.lit(1)).alias("staged"),
-        F.count_if(s1).alias("chosen_series"),
-        F.count_if(s2).alias("numeric"),
-        F.count_if(s3).alias("known_group"),
-        F.count_if(s4).alias("valid_month"),
-        F.count_if(s5).alias("new_key"),
-    )
+    counts = flagged.agg(*[
+        F.coalesce(F.sum(F.when(passed, F.col("_n"))), F.lit(0)).cast("long").alias(name)
+        for name, passed in zip(STAGES, [F.lit(True), s1, s2, s3, s4, s5], strict=True)
+    ])
     stack = ", ".join(f"{i + 1}, '{name}', `{name}`" for i, name in enumerate(STAGES))
     return counts.select(F.expr(f"stack({len(STAGES)}, {stack}) as (stage_order, stage, n_rows)"))
 
@@ -289,7 +287,7 @@ def load_stage_counts(lines: DataFrame, groups: DataFrame, months: DataFrame, fa
 def rejected_lines(lines: DataFrame, groups: DataFrame, label: str = S.CHOSEN_LABEL) -> DataFrame:
     """Lines of the chosen series the load rules drop, with the first rule each fails."""
     spelling_map = group_spellings(lines, groups).select("commodity_group", "group_id")
-    chosen = series_filter(lines, label).join(spelling_map, "commodity_group", "left")
+    chosen = lookup_join(series_filter(lines, label), spelling_map, ["commodity_group"], salt_by=LINE_KEY, how="left")
     reason = (
         F.when(~S.is_numeric_text("value_text"), F.lit("not_numeric"))
         .when(F.col("group_id").isNull(), F.lit("unknown_group"))

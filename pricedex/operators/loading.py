@@ -9,14 +9,15 @@ Replaying deliveries one by one would be a driver loop over thousands of small j
 outcome is solved as a fixed point over all deliveries at once:
 
 * a delivery with no bad key outside the starting facts always succeeds;
-* a bad key of delivery D is harmless exactly when some earlier *successful* delivery holds a
-  loadable line of that key (it either inserted the key or found it held);
+* a bad key of delivery D is harmless exactly when some earlier *successful* delivery inserted it,
+  and only a delivery in which the key is not bad can be the first to do so;
 * each round settles every undecided delivery whose bad keys are all decided: harmless, or
-  harmful because every earlier delivery holding the key is known to have failed.
+  harmful because every earlier delivery that could have inserted the key is known to have failed.
 
 The earliest undecided delivery always settles, so the rounds end; on real data one or two
-rounds suffice, because bad keys are rare. Each round is a join of the (small) bad pairs with
-the delivery-key pairs of the bad keys only, and its result is checkpointed. The key a
+rounds suffice, because bad keys are rare. Each round needs two numbers per bad key, the first
+delivery that inserts it and the first undecided one that might, so no bad pair is ever matched with
+all earlier deliveries of its key. The result of a round is checkpointed. The key a
 successful delivery inserts is then the first successful delivery holding it.
 """
 
@@ -75,9 +76,10 @@ def delivery_order(lines: DataFrame) -> DataFrame:
 
 def _resolve_statuses(order: DataFrame, pairs: DataFrame) -> DataFrame:
     """(seq, status) for every delivery by the fixed point described in the module docstring."""
-    bad = pairs.filter((F.col("n_lines") >= 2) | F.col("overflow")).select("seq", *KEY)
+    is_bad = (F.col("n_lines") >= 2) | F.col("overflow")
+    bad = pairs.filter(is_bad).select("seq", *KEY)
     bad_keys = bad.select(*KEY).distinct()
-    holders = pairs.join(bad_keys, KEY, "left_semi").select(F.col("seq").alias("h_seq"), *KEY)
+    holders = pairs.filter(~is_bad).join(bad_keys, KEY, "left_semi").select("seq", *KEY)
     holders = holders.checkpoint(eager=True)
     bad = bad.checkpoint(eager=True)
 
@@ -90,19 +92,15 @@ def _resolve_statuses(order: DataFrame, pairs: DataFrame) -> DataFrame:
         open_pairs = bad.join(status, "seq", "left_anti")
         if open_pairs.isEmpty():
             return status
-        earlier = open_pairs.join(holders, KEY).filter(F.col("h_seq") < F.col("seq"))
-        judged = earlier.join(
-            status.select(F.col("seq").alias("h_seq"), F.col("status").alias("h_status")), "h_seq", "left"
+        per_key = holders.join(status, "seq", "left").groupBy(*KEY).agg(
+            F.min(F.when(F.col("status") == SUCCESS, F.col("seq"))).alias("first_ok"),
+            F.min(F.when(F.col("status").isNull(), F.col("seq"))).alias("first_open"),
         )
-        per_pair = judged.groupBy("seq", *KEY).agg(
-            F.count_if(F.col("h_status") == SUCCESS).alias("n_ok"),
-            F.count_if(F.col("h_status").isNull()).alias("n_open"),
-        )
-        pair_state = open_pairs.join(per_pair, ["seq", *KEY], "left").select(
+        pair_state = open_pairs.join(per_key, KEY, "left").select(
             "seq",
-            F.when(F.coalesce(F.col("n_ok"), F.lit(0)) > 0, F.lit("ok"))
-            .when(F.coalesce(F.col("n_open"), F.lit(0)) == 0, F.lit("harm"))
-            .otherwise(F.lit("open"))
+            F.when(F.col("first_ok") < F.col("seq"), F.lit("ok"))
+            .when(F.col("first_open") < F.col("seq"), F.lit("open"))
+            .otherwise(F.lit("harm"))
             .alias("state"),
         )
         decided = pair_state.groupBy("seq").agg(
@@ -136,6 +134,15 @@ def plan_loads(lines: DataFrame, groups: DataFrame, held: DataFrame) -> tuple[Da
     return runs, inserts
 
 
+def until_failure(runs: DataFrame, inserts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The outcome of :func:`plan_loads` up to and including the first failed delivery. Deliveries settle in
+    order, so what comes before it is the same whether or not later ones run."""
+    first = runs.filter(F.col("status") == FAILED).agg(F.min("seq").alias("seq")).first()["seq"]
+    if first is None:
+        return runs, inserts
+    return runs.filter(F.col("seq") <= first), inserts.filter(F.col("seq") < first)
+
+
 def batch_failure_causes(lines: DataFrame, groups: DataFrame, months: DataFrame, facts: DataFrame) -> DataFrame:
     """Per delivery judged alone against the given facts: repeated new keys and oversized values."""
     held = held_keys(facts, months)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pricedex.functions import scalars as S
 from pricedex.operators.exports import one_row_join
+from pricedex.operators.numbering import running_total
 from pricedex.plans.reports import star_join
 
 HEADLINE_GROUP = 1
@@ -111,15 +112,14 @@ def alert_distribution(facts: DataFrame, months: DataFrame, groups: DataFrame,
 def load_history(log: DataFrame) -> DataFrame:
     """Each load run with its duration and the running total of inserted rows.
 
-    The running total is one ordered window over the log, which holds one row per load run.
+    The running total follows the start times, runs without one last.
     """
-    order = Window.orderBy(F.col("started_at").asc_nulls_last(), F.col("log_id").asc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    return log.select(
+    order = [F.col("started_at").asc_nulls_last(), F.col("log_id").asc()]
+    inserted = F.coalesce(F.col("rows_inserted"), F.lit(0))
+    return running_total(log, order, inserted, "running_rows").select(
         "log_id", "status", "load_type", "rows_inserted", "started_at", "completed_at",
         S.floor_seconds_between("started_at", "completed_at").alias("duration_seconds"),
-        F.sum(F.coalesce(F.col("rows_inserted"), F.lit(0))).over(order).cast("long").alias("running_rows"),
+        "running_rows",
     )
 
 
@@ -142,6 +142,18 @@ def time_intelligence(facts: DataFrame, months: DataFrame) -> DataFrame:
     )
 
 
+def group_rebase(facts: DataFrame, months: DataFrame, base_month: dt.date) -> DataFrame:
+    """Every group's index history with the index of ``base_month`` as 100, for comparison with series published
+    on that base. NULL where the group has no index in that month, or 0."""
+    dated = facts.join(F.broadcast(months.select("date_id", "full_date")), "date_id")
+    base = dated.filter(F.col("full_date") == F.lit(base_month)).groupBy("group_id").agg(
+        F.min_by("index_value", "record_id").alias("_base")
+    )
+    return dated.join(base, "group_id", "left").select(
+        "record_id", "full_date", "group_id", "index_value", S.rebased("index_value", "_base").alias("rebased_index")
+    )
+
+
 def peak_yoy(facts: DataFrame, months: DataFrame, groups: DataFrame, year: int) -> DataFrame:
     """Greatest YoY per group within a year and the earliest month holding it."""
     wide = star_join(facts, months.filter(F.col("year") == year), groups).filter(F.col("yoy_change").isNotNull())

@@ -50,13 +50,16 @@ def unloaded_lines(wh: Warehouse, lines: DataFrame) -> DataFrame:
     return lines.join(done.select(*X.DELIVERY), X.DELIVERY, "left_anti")
 
 
-def load_exports(wh: Warehouse, lines: DataFrame, now: dt.datetime, load_type: str = "FULL") -> DataFrame:
+def load_exports(wh: Warehouse, lines: DataFrame, now: dt.datetime, load_type: str = "FULL",
+                 stop_at_failure: bool = False) -> DataFrame:
     """Load every delivery of ``lines`` as one all-or-nothing batch each, in arrival order.
 
     Steps: extend the month dimension with new parseable months; settle every delivery's outcome
     (see :mod:`pricedex.operators.loading`); append the inserted facts with their batch id and NULL
     changes; append one log row per delivery; upsert the inserted facts into the summary.
     Deliveries that an earlier load ran, successfully or not, are left out, so a rerun inserts nothing.
+    With ``stop_at_failure`` nothing after the first failed delivery runs. The failure is logged but stays out
+    of the ledger, so the next load tries that delivery again.
     Returns one row per delivery that ran: file_name, landed_at, batch_id, status, rows_inserted.
     """
     lines = unloaded_lines(wh, lines)
@@ -64,6 +67,8 @@ def load_exports(wh: Warehouse, lines: DataFrame, now: dt.datetime, load_type: s
     facts, log = wh.facts, wh.load_log
     held = L.held_keys(facts, months)
     runs, inserts = L.plan_loads(lines, wh.groups, held)
+    if stop_at_failure:
+        runs, inserts = L.until_failure(runs, inserts)
     log0 = _one_value(log, F.coalesce(F.max("log_id"), F.lit(0)).cast("long") + 1, "_log0").checkpoint(eager=True)
     base = _one_value(facts, F.coalesce(F.max("record_id"), F.lit(0)).cast("long"), "_base").checkpoint(eager=True)
     runs = X.one_row_join(runs, log0).withColumn("batch_id", F.col("_log0") + F.col("seq") - 1)
@@ -85,7 +90,8 @@ def load_exports(wh: Warehouse, lines: DataFrame, now: dt.datetime, load_type: s
     wh.append("cpi_load_log", log_rows)
     wh.publish("cpi_summary", SM.upsert(wh.summary, new_facts, now))
     extent = lines.groupBy(*X.DELIVERY).agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
-    wh.append("cpi_deliveries", runs.join(extent, X.DELIVERY))
+    closed = runs.filter(F.col("status") != L.FAILED) if stop_at_failure else runs
+    wh.append("cpi_deliveries", closed.join(extent, X.DELIVERY))
     return runs
 
 
@@ -154,7 +160,9 @@ def append_facts(wh: Warehouse, rows: DataFrame, now: dt.datetime) -> DataFrame:
     )
     key = ["date_id", "group_id"]
     in_input = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_n_in"))
-    in_facts = facts.select(*key).distinct().withColumn("_in_facts", F.lit(True))
+    # The input is typed by hand, so it is small: the facts are only looked through for its keys.
+    asked = rows.select(*key).distinct()
+    in_facts = facts.select(*key).join(asked, key, "left_semi").distinct().withColumn("_in_facts", F.lit(True))
 
     def has(parent: DataFrame, pcol: str, col: str, flag: str) -> DataFrame:
         return parent.select(F.col(pcol).alias(col)).distinct().withColumn(flag, F.lit(True))

@@ -66,16 +66,17 @@ def _recalculate_touched(wh: Warehouse, now: dt.datetime) -> None:
 def refresh_batch(wh: Warehouse, lines: DataFrame, now: dt.datetime, strict: bool = False) -> DataFrame | None:
     """Load the new deliveries among ``lines``, recalculate changes and refresh the summary.
 
-    With ``strict`` a failed delivery raises after it is logged, so the stream stops at it.
+    With ``strict`` a failed delivery raises after it is logged, and no later delivery is loaded. A restart tries
+    it again and raises again, until the delivery loads or a refresh that isn't strict closes it as failed.
     Returns the delivery runs, or None when every delivery of ``lines`` was loaded before.
     """
     fresh = M.unloaded_lines(wh, lines)
-    runs = None if fresh.isEmpty() else M.load_exports(wh, fresh, now, load_type="INCREMENTAL")
+    runs = None if fresh.isEmpty() else M.load_exports(wh, fresh, now, load_type="INCREMENTAL", stop_at_failure=strict)
     _recalculate_touched(wh, now)
     if strict and runs is not None:
-        failed = runs.filter(F.col("status") == "FAILED").orderBy("batch_id").select(*X.DELIVERY).first()
+        failed = runs.filter(F.col("status") == "FAILED").select(*X.DELIVERY).first()
         if failed:
-            raise FailedDeliveries(f"deliveries failed to load, first: {failed}")
+            raise FailedDeliveries(f"{failed.file_name} landed at {failed.landed_at} failed to load")
     return runs
 
 

@@ -64,3 +64,8 @@ def test_reports(spark, folder):
     order = sorted(rows, key=lambda r: (null_first(r[2]["group_name"], ""), null_first(r[1]["full_date"], dt.date.min), null_first(r[0]["record_id"], 0)))
     assert got("fact_listing") == [(i, f["record_id"], m["full_date"], g["group_name"], f["index_value"], f["mom_change"], f["yoy_change"])
                                    for i, (f, m, g) in enumerate(order[:30], 1)]
+
+
+def test_running_total_needs_no_single_task(spark):
+    plan = catalog.load_history(spark, data_dir("sf0.001"))._jdf.queryExecution().toString()
+    assert "SinglePartition" not in plan

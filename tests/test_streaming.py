@@ -14,6 +14,7 @@ import bruteforce as B
 from conftest import data_dir
 
 from pricedex.plans import maintenance as M
+from pricedex.sources import tables as T
 from pricedex.sources.store import Warehouse
 from pricedex.streaming import refresh as ST
 
@@ -110,3 +111,43 @@ def test_table_as_one_file_or_many_parts(spark):
     ST.refresh_batch(late, some, NOW)
     with pytest.raises(M.LateLines):
         ST.refresh_batch(late, spark.read.parquet(os.path.join(parts, "part-1.parquet")), NOW)
+
+
+def _made_up_lines(spark, deliveries):
+    """Export lines made up for a test: per delivery, the months of its lines, all of one group."""
+    rows = []
+    for day, months in enumerate(deliveries, 1):
+        for n, month in enumerate(months, 2):
+            rows.append({"file_name": f"made-up-{day}.csv", "line_no": n, "landed_at": dt.datetime(2026, 1, day),
+                         "statistic_label": B.LABEL, "month_year_text": month, "commodity_group": "All Items",
+                         "unit": "Number", "value_text": f"{100 + day}.5", "source_system": "test",
+                         "exported_at": dt.datetime(2026, 1, day)})
+    names = [f.name for f in T.EXPORT_LINES.fields]
+    return spark.createDataFrame([tuple(r.get(c) for c in names) for r in rows], T.EXPORT_LINES)
+
+
+def _inserted(wh):
+    return sorted(r.full_date.isoformat()[:7] for r in ST.current_facts(wh).filter("full_date < '1950-01-01'").collect())
+
+
+def test_strict_refresh_stops_at_the_failure_until_it_is_closed(spark):
+    wh = Warehouse(spark, data_dir("sf0.001"), tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/warehouse")
+    lines = _made_up_lines(spark, [["1901 January"], ["1901 February", "1901 February"], ["1901 March"]])
+    for _ in range(2):  # a restart raises again
+        with pytest.raises(ST.FailedDeliveries, match="made-up-2.csv"):
+            ST.refresh_batch(wh, lines, NOW, strict=True)
+        assert _inserted(wh) == ["1901-01"]
+    ST.refresh_batch(wh, lines, NOW)
+    assert _inserted(wh) == ["1901-01", "1901-03"]
+    assert ST.refresh_batch(wh, lines, NOW, strict=True) is None
+
+
+def test_repeated_key_in_many_deliveries(spark):
+    """Deliveries that all repeat one month fail until one brings it once; from then on it does no harm."""
+    twice = ["1902 May", "1902 May"]
+    lines = _made_up_lines(spark, [twice] * 9 + [["1902 May"]] + [[*twice, f"{1910 + k} June"] for k in range(9)])
+    wh = Warehouse(spark, data_dir("sf0.001"), tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/warehouse")
+    runs = sorted((r.file_name, r.status, r.rows_inserted) for r in M.load_exports(wh, lines, NOW).collect())
+    want, _ = B.replay(lines.toPandas(), B.read(data_dir("sf0.001"), "cpi_groups"), set(), 1)
+    assert runs == sorted((name, status, n) for name, _, _, status, n in want)
+    assert [status for _, status, _ in runs].count("FAILED") == 9
