@@ -252,8 +252,8 @@ STAGES = ["staged", "chosen_series", "numeric", "known_group", "valid_month", "n
 def load_stage_counts(lines: DataFrame, groups: DataFrame, months: DataFrame, facts: DataFrame) -> DataFrame:
     """Lines surviving each successive load rule.
 
-    Lines are counted per month, group and rule outcome before the held facts are joined, so that join
-    sees a few rows per month and group, however many lines there are.
+    Numeric lines of the chosen series are counted per spelling and month text before anything is joined, all
+    others in two sums. So the joins see a few rows per month and group, however many lines there are.
     """
     spelling_map = group_spellings(lines, groups).select("commodity_group", "group_id")
     held = (
@@ -263,16 +263,20 @@ def load_stage_counts(lines: DataFrame, groups: DataFrame, months: DataFrame, fa
         .distinct()
         .withColumn("_held", F.lit(True))
     )
-    chosen = F.coalesce(S.is_chosen_series("statistic_label"), F.lit(False))
-    tallied = (
-        lookup_join(lines, spelling_map, ["commodity_group"], salt_by=LINE_KEY, how="left")
-        .groupBy(S.parse_month("month_year_text").alias("full_date"), "group_id", chosen.alias("_chosen"),
-                 F.coalesce(S.is_numeric_text("value_text"), F.lit(False)).alias("_numeric"))
+    passed = F.when(S.is_chosen_series("statistic_label"), F.when(S.is_numeric_text("value_text"), 2).otherwise(1)).otherwise(0)
+    numeric = F.col("_passed") == 2
+    texts = (
+        lines.select(passed.alias("_passed"), "commodity_group", "month_year_text")
+        .groupBy("_passed", F.when(numeric, F.col("commodity_group")).alias("commodity_group"),
+                 F.when(numeric, F.col("month_year_text")).alias("month_year_text"))
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    flagged = tallied.join(held, ["full_date", "group_id"], "left")
-    s1 = F.col("_chosen")
-    s2 = s1 & F.col("_numeric")
+    flagged = (
+        texts.join(spelling_map, "commodity_group", "left")
+        .withColumn("full_date", S.parse_month("month_year_text"))
+        .join(held, ["full_date", "group_id"], "left")
+    )
+    s1, s2 = F.col("_passed") >= 1, numeric
     s3 = s2 & F.col("group_id").isNotNull()
     s4 = s3 & F.col("full_date").isNotNull()
     s5 = s4 & F.col("_held").isNull()
