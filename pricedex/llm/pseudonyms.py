@@ -7,7 +7,7 @@ and who has the key can turn it back.
 
 | kind | check | what is permuted |
 |---|---|---|
-| card | 13 to 19 digits, Luhn sum | all digits but the last, which is made to fit the sum |
+| card | 13 to 19 digits in one piece or in the groups of a card, Luhn sum | all digits but the last, which is made to fit the sum |
 | phone | +1 and ten digits in the usual groups | the ten digits |
 | ip | four numbers up to 255 | the 32 bits |
 | ssn | 3-2-4 digits, no group of zeros | the nine digits |
@@ -29,9 +29,14 @@ _IP = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
 _PHONE = r"(?<![0-9])\+1[ .-]?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"
 _DATE = r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9/-])"
 _SSN = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
-_CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
-#: Everything that may be personal; which kind it is, is decided find by find.
-PATTERN = "|".join((_EMAIL, _PHONE, _IP, _DATE, _SSN, _CARD))
+_GROUPS = r"[0-9]{4}(?:[ -][0-9]{4}){3}"
+#: Cards as they are printed: in one piece, 4-4-4-4, 4-6-5, 4-6-4 and 4-4-5.
+_CARD = rf"(?:[0-9]{{13,19}}|{_GROUPS}|[0-9]{{4}}[ -][0-9]{{6}}[ -][0-9]{{4,5}}|[0-9]{{4}}[ -][0-9]{{4}}[ -][0-9]{{5}})(?![0-9])"
+#: 19 digits in groups look like 16 digits and a number of three, so they count only if those 16 aren't a card.
+_LONG_CARD = rf"{_GROUPS}[ -][0-9]{{3}}(?![0-9])"
+
+#: Everything that may be personal but cards; which kind it is, is decided find by find.
+PATTERN = "|".join((_EMAIL, _PHONE, _IP, _DATE, _SSN))
 
 
 def _mac(key: str, label: str, round_: int, *values: Column) -> Column:
@@ -140,6 +145,15 @@ def pseudonym(found: Column, kind: Column, key: str) -> Column:
             .otherwise(found))
 
 
+def _pattern(text: Column) -> Column:
+    """``PATTERN`` and the valid cards of ``text``. Every place where a card may start is tried, so numbers before
+    and after a card don't hide it."""
+    tried = F.concat(*[F.regexp_extract_all(text, F.lit(f"(?<![0-9])(?=({shape}))"), F.lit(1)) for shape in (_CARD, _LONG_CARD)])
+    valid = F.filter(F.array_distinct(tried), lambda c: _digit_sum(F.regexp_replace(c, "[^0-9]", ""), 0) % 10 == 0)
+    return _let(valid, lambda cards: F.when(F.size(cards) > 0, F.concat(
+        F.lit(f"{PATTERN}|(?<![0-9])(?:"), F.array_join(cards, "|"), F.lit(")(?![0-9])"))).otherwise(F.lit(PATTERN)))
+
+
 def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with every valid personal number, date and address in ``text_col`` replaced, and per row
     ``replaced``: an array of the kinds found, in order. Null texts stay null with an empty array.
@@ -147,13 +161,16 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     An existing column ``replaced`` is overwritten. ``key`` must stay secret and the same across runs.
     """
     text = F.col(text_col)
-    finds = F.transform(F.regexp_extract_all(text, F.lit(f"({PATTERN})"), F.lit(1)), lambda f: F.struct(f.alias("old"), kind_of(f).alias("kind")))
-    new = F.transform(finds, lambda f: F.struct(pseudonym(f.old, f.kind, key).alias("new"), f.kind.alias("kind")))
-    both = _let(new, lambda n: F.struct(
-        F.concat_ws("", F.flatten(F.zip_with(F.split(text, PATTERN, -1), n, lambda gap, f: F.array(gap, F.coalesce(f.new, F.lit("")))))).alias("text"),
-        F.filter(F.transform(n, lambda f: f.kind), lambda k: k.isNotNull()).alias("kinds")))
+
+    def replace(pattern: Column) -> Column:
+        finds = F.transform(F.regexp_extract_all(text, F.concat(F.lit("("), pattern, F.lit(")")), F.lit(1)), lambda f: F.struct(f.alias("old"), kind_of(f).alias("kind")))
+        new = F.transform(finds, lambda f: F.struct(pseudonym(f.old, f.kind, key).alias("new"), f.kind.alias("kind")))
+        return _let(new, lambda n: F.struct(
+            F.concat_ws("", F.flatten(F.zip_with(F.split(text, pattern, -1), n, lambda gap, f: F.array(gap, F.coalesce(f.new, F.lit("")))))).alias("text"),
+            F.filter(F.transform(n, lambda f: f.kind), lambda k: k.isNotNull()).alias("kinds")))
+
     # Every kind has a digit or an @, which most texts lack and a short pattern tells fast.
-    made = F.when(text.rlike("[0-9@]"), F.when(text.rlike(PATTERN), both))
+    made = F.when(text.rlike("[0-9@]"), F.when(text.rlike(f"{PATTERN}|(?<![0-9]){_CARD}|(?<![0-9]){_LONG_CARD}"), _let(_pattern(text), replace)))
     rows = docs.withColumn("replaced", made)
     return (rows.withColumn(text_col, F.coalesce(F.col("replaced.text"), F.col(text_col)))
             .withColumn("replaced", F.coalesce(F.col("replaced.kinds"), F.array().cast("array<string>"))))
