@@ -8,11 +8,14 @@ and who has the key can turn it back.
 | kind | check | what is permuted |
 |---|---|---|
 | card | 13 to 19 digits in one piece or in the groups of a card, Luhn sum | all digits but the last, which is made to fit the sum |
-| phone | +1 and ten digits in the usual groups | the ten digits |
+| phone | + or 00 and a country code, or a national form: (415) 555-2671, 415-555-2671, 030 12345678, 01 23 45 67 89 | the digits after the country code or leading 0 |
 | ip | four numbers up to 255 | the 32 bits |
 | ssn | 3-2-4 digits, no group of zeros | the nine digits |
-| date | a real day, 1901 to 2100 (2000-01-31 or 31.01.2000, 31/01/2000) | the day within its century |
+| date | a real day, 1901 to 2100 (2000-01-31 or 31.01.2000, 31/01/2000, else 01/31/2000) | the day within its century |
 | email | local part, @, domain | the whole address: it has no number to permute, so it becomes a keyed hash |
+
+National phones in one piece look like any other number and stay. Where the length of a country's phones varies,
+a number that follows one after a single space may be replaced as a part of it.
 """
 
 from __future__ import annotations
@@ -26,7 +29,6 @@ ROUNDS = 6
 
 _EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 _IP = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
-_PHONE = r"(?<![0-9])\+1[ .-]?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"
 _DATE = r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9/-])"
 _SSN = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 _GROUPS = r"[0-9]{4}(?:[ -][0-9]{4}){3}"
@@ -35,6 +37,22 @@ _CARD = rf"(?:[0-9]{{13,19}}|{_GROUPS}|[0-9]{{4}}[ -][0-9]{{6}}[ -][0-9]{{4,5}}|
 #: 19 digits in groups look like 16 digits and a number of three, so they count only if those 16 aren't a card.
 _LONG_CARD = rf"{_GROUPS}[ -][0-9]{{3}}(?![0-9])"
 
+_COUNTRY = r"(?>1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9][0-9]{2})"
+#: What stays of a phone: country code or trunk prefix.
+_LEAD = rf"(?:\+{_COUNTRY}|00{_COUNTRY}(?=[ .-]))(?:[ .-]?\(0\))?"
+#: One more digit of a phone. After a gap come two digits at least, and no date, address or card.
+_DIGIT = rf"(?:\)?(?:(?:[ .-]| ?/ ?)\(?(?=[0-9]{{2}})(?!{_IP}|{_DATE}|{_SSN}|{_CARD}))?[0-9])"
+#: Countries whose numbers all have the same length, so that a number after the phone isn't taken for a part of it.
+_LENGTHS = {8: "45|47|65", 9: "27|31|33|34|41|48|61|351|420", 10: "7|30|44|52|91"}
+_PHONE = "(?:" + "|".join((
+    r"(?<![0-9])\+1[ .-]?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}",
+    *[rf"(?<![0-9])(?=(?:\+|00)(?:{codes})){_LEAD}[ .-]?\(?[0-9]{_DIGIT}{{{n - 1}}}(?![0-9])" for n, codes in _LENGTHS.items()],
+    rf"(?<![0-9]){_LEAD}[ .-]?\(?[0-9]{_DIGIT}{{5,11}}",
+    r"(?<![0-9]|[0-9][./-])(?:1[ .-])?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}(?![./-][0-9])",
+    r"(?<![0-9]|[0-9][./-])(?:1 )?[2-9][0-9]{2} [2-9][0-9]{2}[ -][0-9]{4}(?![./-][0-9])",
+    r"(?<![0-9]|[0-9][./-])0[1-9](?:[ .-][0-9]{2}){4}(?![./-][0-9])",
+    r"(?<![0-9]|[0-9][./-])(?:\(0[1-9][0-9]{1,3}\) ?|0[1-9][0-9]{1,3}(?:[ -]| ?/ ?))(?:[0-9]{6,8}|[0-9]{3,4}[ -][0-9]{3,4})(?![./-][0-9])",
+)) + ")(?![0-9])"
 #: Everything that may be personal but cards; which kind it is, is decided find by find.
 PATTERN = "|".join((_EMAIL, _PHONE, _IP, _DATE, _SSN))
 
@@ -94,12 +112,18 @@ def _refill(found: Column, digits: Column) -> Column:
 
 
 def _day(found: Column) -> Column:
-    """The date that a find in one of the three forms names; null if there is no such day from 1901 to 2100."""
-    iso = F.when(F.substring(found, 5, 1) == "-", found).otherwise(
-        F.concat_ws("-", F.substring(found, 7, 4), F.substring(found, 4, 2), F.substring(found, 1, 2)))
+    """The date that a find names; null if there is no such day from 1901 to 2100."""
+    year, first, second = F.substring(found, 7, 4), F.substring(found, 1, 2), F.substring(found, 4, 2)
+    iso = F.when(F.substring(found, 5, 1) == "-", found).when(_month_first(found), F.concat_ws("-", year, first, second)).otherwise(
+        F.concat_ws("-", year, second, first))
     return _let(iso.try_cast("date"), lambda d: F.when(F.year(d).between(1901, 2100), d))
 
 
+def _month_first(found: Column) -> Column:
+    """Whether a date with slashes can only be read as month/day."""
+    return (F.substring(found, 3, 1) == "/") & (F.substring(found, 4, 2) > "12")
+
+
 def _date(found: Column, key: str) -> Column:
     """Another day of the same century (1901-2000 has 75 x 487 days, 2001-2100 has 92 x 397)."""
     def move(day: Column) -> Column:
@@ -110,8 +134,14 @@ def _date(found: Column, key: str) -> Column:
         pair = feistel(F.floor(index / narrow), index % narrow, wide, narrow, key, "date")
         return _let(pair, lambda p: F.date_add(base, (p.a * narrow + p.b).cast("int")))
 
-    return _let(_let(_day(found), move), lambda new: F.when(F.substring(found, 5, 1) == "-", F.date_format(new, "yyyy-MM-dd"))
-                .when(F.substring(found, 3, 1) == ".", F.date_format(new, "dd.MM.yyyy")).otherwise(F.date_format(new, "dd/MM/yyyy")))
+    def move_late(day: Column) -> Column:
+        """Move on until the day is past the 12th, so that the result too can only be read as month/day."""
+        return F.aggregate(F.sequence(F.lit(1), F.lit(99)), day, lambda d, i: F.when((i > 1) & (F.dayofmonth(d) > 12), d).otherwise(move(d)))
+
+    new = F.when(_month_first(found), _let(_day(found), move_late)).otherwise(_let(_day(found), move))
+    return _let(new, lambda new: F.when(F.substring(found, 5, 1) == "-", F.date_format(new, "yyyy-MM-dd"))
+                .when(F.substring(found, 3, 1) == ".", F.date_format(new, "dd.MM.yyyy"))
+                .when(_month_first(found), F.date_format(new, "MM/dd/yyyy")).otherwise(F.date_format(new, "dd/MM/yyyy")))
 
 
 def kind_of(found: Column) -> Column:
@@ -119,7 +149,7 @@ def kind_of(found: Column) -> Column:
     digits = F.regexp_replace(found, "[^0-9]", "")
     octets = F.forall(F.split(found, r"\."), lambda x: x.cast("int") <= 255)
     return (F.when(found.contains("@"), "email")
-            .when(found.startswith("+"), "phone")
+            .when(found.rlike(f"^{_PHONE}$"), "phone")
             .when(found.rlike(f"^{_IP}$"), F.when(octets, "ip"))
             .when(found.rlike(f"^{_DATE}$"), F.when(_day(found).isNotNull(), "date"))
             .when(found.rlike(f"^{_SSN}$"), F.when(~found.rlike("^000|-00-|0000$"), "ssn"))
@@ -131,13 +161,16 @@ def pseudonym(found: Column, kind: Column, key: str) -> Column:
     digits = F.regexp_replace(found, "[^0-9]", "")
     card = _let(_permuted(F.substring(digits, F.lit(1), F.length(digits) - 1), key, "card"),
                 lambda body: F.concat(body, ((10 - _digit_sum(body, 1) % 10) % 10).cast("string")))
+    phone = _let(F.regexp_extract(found, rf"^(?:{_LEAD}|1[ .-]|\(?0(?=[1-9])|)", 0), lambda lead: _let(
+        F.substring(found, F.length(lead) + 1, F.length(found)),
+        lambda rest: F.concat(lead, _refill(rest, _permuted(F.regexp_replace(rest, "[^0-9]", ""), key, "phone")))))
     octet = F.split(found, r"\.")
     pair = lambda i: octet[i].cast("int") * 256 + octet[i + 1].cast("int")
     address = _let(feistel(pair(0), pair(2), F.lit(65536), F.lit(65536), key, "ip"), lambda p: F.concat_ws(
         ".", *[x.cast("long").cast("string") for half in (p.a, p.b) for x in (F.floor(half / 256), half % 256)]))
     mail = F.concat(F.lit("user-"), F.substring(F.sha2(F.concat(F.lit(key), F.lower(found), F.lit(key)), 256), 1, 16), F.lit("@example.com"))
     return (F.when(kind == "email", mail)
-            .when(kind == "phone", F.concat(F.lit("+1"), _refill(F.substring(found, F.lit(3), F.length(found)), _permuted(F.substring(digits, 2, 10), key, "phone"))))
+            .when(kind == "phone", phone)
             .when(kind == "ip", address)
             .when(kind == "date", _date(found, key))
             .when(kind == "ssn", _refill(found, _permuted(digits, key, "ssn")))
