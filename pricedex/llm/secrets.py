@@ -3,9 +3,8 @@
 Some finds are reported wherever they stand (*base* kinds): values assigned to a password-like name,
 AWS-style access keys and long runs of hexadecimal digits. Other strings are too weak to report alone: an
 account or client id, a long mixed token without a name, or a service address. A credential
-consists of several such parts that are written down together. So each weak part is joined with the intervals
-around the other parts in its scope (a block of lines without a blank line between them), and is
-reported only if the parts that complete it overlap its interval.
+consists of several such parts that are written down together. So each weak part is reported only if the parts
+that complete it stand in its scope, a block of lines without a blank line between them, however long it is.
 
 A text is scanned as a whole in its row, so no row meets another one and nothing is shuffled.
 """
@@ -25,8 +24,6 @@ from pricedex.llm.staging import schema_with
 #: Kinds in the order in which spans with the same start are listed.
 BASE_KINDS = ("assign", "access", "hex")
 WEAK_KINDS = ("identifier", "bare", "endpoint")
-#: Code points between two parts of one credential, at most.
-REACH = 200
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
@@ -74,10 +71,10 @@ def linked_spans(text: str, base: list[Span]) -> list[Span]:
         by_role[kind] = [s[0] for s in spans], ends
 
     def near(span: Span, kind: str) -> bool:
-        """Whether a part of ``kind`` overlaps the interval around ``span``, cut to its scope."""
+        """Whether a part of ``kind`` stands in the scope of ``span``."""
         block = bisect_left(blanks, span[0])
-        low = max(span[0] - REACH, blanks[block - 1] if block else 0)
-        high = min(span[1] + REACH, blanks[block] if block < len(blanks) else len(text))
+        low = blanks[block - 1] if block else 0
+        high = blanks[block] if block < len(blanks) else len(text)
         starts, ends = by_role[kind]
         before = bisect_left(starts, high)
         return before > 0 and ends[before - 1] > low
