@@ -42,11 +42,15 @@ def unloaded_lines(wh: Warehouse, lines: DataFrame) -> DataFrame:
     that was missing then raises :class:`LateLines`: its batch is closed, and dropping it would lose data.
     """
     done = wh.table("cpi_deliveries")
-    again = lines.join(done.select(*X.DELIVERY, "first_line", "last_line"), X.DELIVERY)
-    seen = again.groupBy(*X.DELIVERY, "first_line", "last_line").agg(F.min("line_no").alias("low"), F.max("line_no").alias("high"))
-    late = seen.filter((F.col("low") != F.col("first_line")) | (F.col("high") != F.col("last_line"))).first()
+    extent = ["first_line", "last_line", "line_count"]
+    again = lines.join(done.select(*X.DELIVERY, *extent), X.DELIVERY)
+    seen = again.groupBy(*X.DELIVERY, *extent).agg(
+        F.min("line_no").alias("low"), F.max("line_no").alias("high"), F.countDistinct("line_no").alias("count_now"))
+    late = seen.filter((F.col("low") != F.col("first_line")) | (F.col("high") != F.col("last_line"))
+                       | (F.col("count_now") != F.col("line_count"))).first()
     if late is not None:
-        raise LateLines(f"{late.file_name} landed at {late.landed_at} was loaded without lines {late.low} to {late.high}")
+        raise LateLines(f"{late.file_name} landed at {late.landed_at} was loaded with {late.line_count} lines from {late.first_line} "
+                        f"to {late.last_line}, and now has {late.count_now} from {late.low} to {late.high}")
     return lines.join(done.select(*X.DELIVERY), X.DELIVERY, "left_anti")
 
 
@@ -89,7 +93,8 @@ def load_exports(wh: Warehouse, lines: DataFrame, now: dt.datetime, load_type: s
     wh.append("cpi_facts", new_facts.select(*FACT_COLUMNS), sort_within=["group_id", "date_id"])
     wh.append("cpi_load_log", log_rows)
     wh.publish("cpi_summary", SM.upsert(wh.summary, new_facts, now))
-    extent = lines.groupBy(*X.DELIVERY).agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
+    extent = lines.groupBy(*X.DELIVERY).agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"),
+                                            F.countDistinct("line_no").alias("line_count"))
     closed = runs.filter(F.col("status") != L.FAILED) if stop_at_failure else runs
     wh.append("cpi_deliveries", closed.join(extent, X.DELIVERY))
     return runs

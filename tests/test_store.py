@@ -13,9 +13,9 @@ from pricedex.sources.store import Warehouse
 
 def _deliveries(spark, names):
     at = dt.datetime(2024, 1, 1)
-    return spark.createDataFrame([(n, at, i, "LOADED", i, 2, 9) for i, n in enumerate(names)],
+    return spark.createDataFrame([(n, at, i, "LOADED", i, 2, 9, 8) for i, n in enumerate(names)],
                                  "file_name string, landed_at timestamp, batch_id long, status string, "
-                                 "rows_inserted long, first_line long, last_line long")
+                                 "rows_inserted long, first_line long, last_line long, line_count long")
 
 
 def _names(df):

@@ -113,6 +113,16 @@ def test_table_as_one_file_or_many_parts(spark):
         ST.refresh_batch(late, spark.read.parquet(os.path.join(parts, "part-1.parquet")), NOW)
 
 
+def test_late_lines_from_the_middle_of_a_delivery(spark):
+    """A rerun over the whole table tells lines that the first load lacked, even between its first and last line."""
+    wh = Warehouse(spark, data_dir("sf0.001"), os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "wh"))
+    lines = _made_up_lines(spark, [["2024 January", "2024 February", "2024 March", "2024 April"]])
+    M.load_exports(wh, lines.filter("line_no <> 3"), NOW)
+    assert M.unloaded_lines(wh, lines.filter("line_no <> 3")).isEmpty()
+    with pytest.raises(M.LateLines):
+        M.load_exports(wh, lines, NOW)
+
+
 def _made_up_lines(spark, deliveries):
     """Export lines made up for a test: per delivery, the months of its lines, all of one group."""
     rows = []
