@@ -1,9 +1,10 @@
 """Web archives in ZIP packages: WARC records that can be read one by one, without extraction.
 
 A package is a ZIP file whose members are stored, not deflated: ``archive/data.warc.gz`` with one gzip member per
-record, and ``indexes/index.cdxj`` with one line per record (its id, offset and length). A reader looks at the
-end of the file, follows the ZIP or ZIP64 central directory to both members, and fetches each record by
-its byte range.
+record, and ``indexes/index.cdxj`` with one line per record (its id, file name, offset and length). A reader looks
+at the end of the file, follows the ZIP or ZIP64 central directory to every index, and fetches each record by its
+byte range from the archive that its index line names. So it also reads packages of other writers, with several
+archives and with the usual index lines (key, timestamp, JSON).
 
 Pages with equal payloads are archived once: the one with the smallest id as ``response``, the others as ``revisit``
 records that refer to it and carry no payload.
@@ -12,6 +13,7 @@ records that refer to it and carry no payload.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import json
 import struct
@@ -55,12 +57,12 @@ def parse_record(data: bytes) -> dict:
     head, _, rest = data.partition(b"\r\n\r\n")
     headers = {k.lower(): v for k, v in (line.split(": ", 1) for line in head.decode().split("\r\n")[1:])}
     http, _, payload = rest[:int(headers["content-length"])].partition(b"\r\n\r\n")
-    size = next(int(line.split(b":")[1]) for line in http.split(b"\r\n") if line.lower().startswith(b"content-length:"))
+    size = next((int(line.split(b":")[1]) for line in http.split(b"\r\n") if line.lower().startswith(b"content-length:")), len(payload))
     return headers | {"payload": None if headers["warc-type"] == "revisit" else payload, "payload_bytes": size}
 
 
 class Package:
-    """Read access to the stored members of a ZIP file by byte ranges."""
+    """Read access to the members of a ZIP file, to stored ones by byte ranges."""
 
     def __init__(self, source: BinaryIO, size: int):
         self._source = source
@@ -80,8 +82,8 @@ class Package:
         self._source.seek(at)
         return self._source.read(length)
 
-    def _directory(self, data: bytes) -> Iterator[tuple[str, tuple[int, int]]]:
-        """Name -> (place of its local header, length) of each stored member."""
+    def _directory(self, data: bytes) -> Iterator[tuple[str, tuple[int, int, bool]]]:
+        """Name -> (place of its local header, length in the file, whether it is deflated) of each member."""
         at = 0
         while data[at:at + 4] == b"PK\x01\x02":
             method, = struct.unpack_from("<H", data, at + 10)
@@ -97,28 +99,40 @@ class Package:
                     packed = next(wide) if packed == 0xFFFFFFFF else packed
                     header = next(wide) if header == 0xFFFFFFFF else header
                 i += 4 + n
-            if method == 0:
-                yield name, (header, length)
+            if method in (0, 8):
+                yield name, (header, packed, method == 8)
             at += 46 + name_n + extra_n + comment_n
 
     def range(self, member: str, start: int = 0, length: int | None = None) -> bytes:
-        """Bytes of a stored member."""
-        header, size = self.members[member]
+        """Bytes of a member."""
+        header, size, deflated = self.members[member]
         name_n, extra_n = struct.unpack("<HH", self._read(header + 26, 4))
-        return self._read(header + 30 + name_n + extra_n + start, size - start if length is None else length)
+        at = header + 30 + name_n + extra_n
+        if deflated:
+            return zlib.decompress(self._read(at, size), -15)[start:None if length is None else start + length]
+        return self._read(at + start, size - start if length is None else length)
 
     def records(self) -> Iterator[dict]:
-        """All records in the order of the index."""
-        for line in self.range(INDEX).splitlines():
-            entry = json.loads(line.partition(b" ")[2])
-            yield parse_record(zlib.decompress(self.range(DATA, entry["offset"], entry["length"]), 31))
+        """All records in the order of the indexes."""
+        for index in self.members:
+            if not index.startswith("indexes/") or not index.endswith((".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")):
+                continue
+            data = self.range(index)
+            for line in (gzip.decompress(data) if index.endswith(".gz") else data).split(b"\n"):
+                if not line.strip() or line.startswith(b"!"):
+                    continue
+                rest = line.partition(b" ")[2]
+                entry = json.loads(rest if rest.startswith(b"{") else rest.partition(b" ")[2])
+                name = entry.get("filename", DATA)
+                found = self.range(name if name in self.members else f"archive/{name}", int(entry["offset"]), int(entry["length"]))
+                yield parse_record(zlib.decompress(found, 31) if found.startswith(b"\x1f\x8b") else found)
 
 
 def package(records: list[tuple[str | None, bytes]]) -> bytes:
     """A ZIP package of (record id, gzip-compressed record)."""
     lines, at = [], 0
     for name, data in records:
-        lines.append(f"{quote(name or '-', safe='')} {json.dumps({'offset': at, 'length': len(data)})}\n")
+        lines.append(f"{quote(name or '-', safe='')} {json.dumps({'filename': DATA.removeprefix('archive/'), 'offset': at, 'length': len(data)})}\n")
         at += len(data)
     out = BytesIO()
     with zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as zipped:
@@ -185,7 +199,7 @@ def _reader(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
                     rows: list[tuple] = []
                     for r in Package(source, source.size()).records():
                         rows.append((plain(r["warc-record-id"]), r.get("warc-target-uri"), r["warc-type"], r["payload_bytes"],
-                                     r["warc-payload-digest"].removeprefix("sha1:"), plain(r.get("warc-refers-to")), r["payload"]))
+                                     r.get("warc-payload-digest", "").removeprefix("sha1:") or None, plain(r.get("warc-refers-to")), r["payload"]))
                         if len(rows) == 500:
                             yield _batch(rows)
                             rows = []
