@@ -7,11 +7,12 @@ can be compared between runs. The operators in the other modules return texts, s
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricedex.llm import exact_copies, language, leaks, packing, pseudonyms, quality, secrets, similar, wavelet, web_archive
+from pricedex.llm import exact_copies, language, leaks, manifest, packing, pseudonyms, quality, resampling, secrets, similar, vectors, wavelet, web_archive
 
 #: File name of the tokenizer in the folder that $TOKENIZER_DIR names.
 TOKENIZER = "word_bpe_49k.json"
@@ -106,3 +107,27 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     _, fate = exact_copies.find_copies(_table(spark, folder, "documents").select("doc_id", "text"))
     return fate.select(F.col("id").alias("doc_id"), F.col("keep_id"), "group_size", (F.col("row") == F.col("keep_row")).alias("kept"),
                        F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle leaf and proof of each document, and an audit: a third of the texts are lower-cased after the manifest
+    was made, and their proofs must fail wherever that changed anything."""
+    docs = _table(spark, folder, "documents")
+    changed = F.when(_fold("doc_id", 3) == 0, F.translate("text", string.ascii_uppercase, string.ascii_lowercase)).otherwise(F.col("text"))
+    leaf = lambda text: manifest.leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    leaves = docs.select("doc_id", "lang", leaf(F.col("text")).alias("leaf"), leaf(changed).alias("now"))
+    found = manifest.prove(leaves, "doc_id", "lang").withColumn("folded_root", manifest.folded(F.col("row.now"), F.col("proof")))
+    return found.select("row.doc_id", "row.leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root",
+                        (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors linked by a cosine of 0.9 or more; the smallest id of each group is kept."""
+    found = vectors.find_similar(_table(spark, folder, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), "n_links", F.col("first_id").alias("component_id"), F.col("id").eqNullSafe(F.col("first_id")).alias("kept"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's weight and score against the benchmark's texts, and the rank of the twentieth that is drawn."""
+    found = resampling.resample(_table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "benchmark"))
+    return found.select("doc.doc_id", "n_features", "weight", "score", "rank")
