@@ -7,7 +7,7 @@ from fractions import Fraction
 import pytest
 
 import bruteforce as B
-from conftest import data_dir
+from landed import data_dir
 
 from pricedex import catalog
 

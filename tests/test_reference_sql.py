@@ -11,7 +11,7 @@ import os
 
 import pytest
 
-from conftest import data_dir
+from landed import data_dir
 from sqlcheck import diff, duck
 
 from pricedex import catalog

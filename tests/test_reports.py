@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
-from conftest import data_dir
+from landed import data_dir
 
 from pricedex import catalog
 

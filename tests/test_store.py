@@ -6,7 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
-from conftest import data_dir
+from landed import data_dir
 
 from pricedex.sources.store import Warehouse
 

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import bruteforce as B
-from conftest import data_dir
+from landed import data_dir
 
 from pricedex.plans import maintenance as M
 from pricedex.sources import tables as T
