@@ -2,11 +2,12 @@
 
 Each stage takes (spark, docs, folder) and returns a DataFrame, which ``run`` writes and reads again as the next
 stage's documents. All but the last return documents with the columns they came with. A stage's intermediate
-tables are removed when the next one starts, since its result has been written by then.
+tables are removed when the same thread starts the next one, so its result has to be written by then.
 """
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from functools import wraps
 
@@ -16,16 +17,24 @@ from pyspark.sql import functions as F
 from pricedex.llm import exact_copies, jobs, leaks, packing, quality, similar
 from pricedex.llm.staging import Staged, recorded, stage
 
-_finished: list[Staged] = []
+
+class _Leftovers(threading.local):
+    """Intermediate tables of the last stage that this thread ran."""
+
+    def __init__(self) -> None:
+        self.tables: list[Staged] = []
+
+
+_leftovers = _Leftovers()
 
 
 def _tidy(apply: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """A stage that first removes the intermediate tables of the stage before it."""
     @wraps(apply)
     def tidied(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-        while _finished:
-            _finished.pop().drop()
-        with recorded(_finished):
+        while _leftovers.tables:
+            _leftovers.tables.pop().drop()
+        with recorded(_leftovers.tables):
             return apply(spark, docs, folder)
     return tidied
 
@@ -72,7 +81,10 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents in ``folder``."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs, before = spark.read.parquet(f"{folder}/documents.parquet"), None
     for name, apply in STAGES:
-        docs = stage(apply(spark, docs, folder), f"corpus-{name.replace(' ', '-')}").frame
+        now = stage(apply(spark, docs, folder), f"corpus-{name.replace(' ', '-')}")
+        if before:
+            before.drop()
+        docs, before = now.frame, now
     return docs

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import string
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,8 +85,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents with personal numbers and addresses replaced by keyed pseudonyms."""
-    key = os.environ.get("PSEUDONYM_KEY", "local test key")
+    """The documents with personal numbers and addresses replaced by keyed pseudonyms.
+
+    The key comes from $PSEUDONYM_KEY. Without one, a random key is drawn, so pseudonyms agree within this run only.
+    """
+    key = os.environ.get("PSEUDONYM_KEY") or token_hex(32)
     return pseudonyms.pseudonymise(_table(spark, folder, "documents"), key).select("doc_id", "text", "replaced")
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 ROUNDS = 6
 
-_EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+_EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 _IP = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
 _DATE = r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9/-])"
 _SSN = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
@@ -191,7 +191,9 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     """``docs`` with every valid personal number, date and address in ``text_col`` replaced, and per row
     ``replaced``: an array of the kinds found, in order. Null texts stay null with an empty array.
 
-    An existing column ``replaced`` is overwritten. ``key`` must stay secret and the same across runs.
+    An existing column ``replaced`` is overwritten. ``key`` must stay secret, and the same across runs whose pseudonyms
+    are to agree. It is part of the query plan: set ``spark.sql.redaction.string.regex`` to a pattern that matches it,
+    and plans and event logs show asterisks in its place.
     """
     text = F.col(text_col)
 

@@ -9,8 +9,9 @@ An index of the whole corpus fits no task, so documents are first dealt into sma
 linked pair:
 
 1. *Bands.* The hash range is cut into more bands than two linked sets can differ in elements. So some
-   bands of a linked pair hold the same elements in both. The content of each band is a key. Texts with only a
-   phrase in common share too few keys and are left alone.
+   bands of a linked pair hold the same elements in both. The content of each band is a key. If linked sets share c keys at
+   least, they still share one when each leaves out its c - 1 most common keys. So those are left out: they are the
+   phrases that many texts have in common.
 2. *Stars.* Each key names as its centre the document that shares the most keys, which in a family of copies is
    the original. Each document is searched for among its centres. That links most of a family with one
    comparison per member, however large the family is.
@@ -27,10 +28,10 @@ from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricedex.llm.staging import schema_with, shuffle_partitions, stage
+from pricedex.llm.staging import Staged, recorded, schema_with, shuffle_partitions, stage
 from pricedex.llm.words import SPACED, mix, ngrams, slices, word_hashes
 
 #: Words per shingle and the least similarity, in hundredths.
@@ -57,7 +58,7 @@ def shingle_sets(raw: np.ndarray, at: np.ndarray, n: int) -> list[np.ndarray]:
 def band_keys(hashes: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
     """The keys of a set, and how many of them it has in common with any set it links with, at least.
 
-    A set takes part in its own size class, and in the next one if a linked set can be that large. Two linked sets
+    A set takes part in its own size class, and in the next ones as far as a linked set can reach. Two linked sets
     of a class differ in at most ``differ`` elements, so all bands but that many are the same in both. There are
     an eighth more bands than that, which tells copies from texts that share a phrase, and makes up for bands that
     happen to be empty. Small sets could be unlucky there: they use their first elements instead, of which linked
@@ -69,7 +70,9 @@ def band_keys(hashes: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
         keys.append(mix(hashes[:size - -(-percent * size // 100) + 1 + size // 10]))
         common.append(1 + percent * size // 1000)
     own = int(log(max(size, 1)) / log(_STEP) + 1e-9)
-    classes = [own] + [own + 1] * (size * 100 >= percent * int(_STEP ** (own + 1)))
+    classes = [own]
+    while size * 100 >= percent * int(_STEP ** (classes[-1] + 1)):
+        classes.append(classes[-1] + 1)
     for number in classes if size > _SMALL else []:
         differ = 2 * ceil(_STEP ** (number + 1)) * (100 - percent) // (100 + percent)
         bands = differ + 4 + differ // 8
@@ -215,6 +218,17 @@ def find_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Words are runs of anything but ASCII white space, with A-Z lower-cased. Null and empty texts have empty
     sets, and each such row is a group of its own. Null ids come last. Rows equal in id and text share a row's fate.
     """
+    made: list[Staged] = []
+    with recorded(made):
+        found = _grouped(docs, id_col, text_col, shingle_words, percent)
+    for table in made:
+        if table is not found:
+            table.drop()
+    return found.frame
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, percent: int) -> Staged:
+    """What :func:`find_similar` returns, written to a table of its own."""
     spark = docs.sparkSession
     version = F.xxhash64(text_col).alias("version")
     slim = docs.select(F.col(id_col).alias("id"), version, F.col(text_col).alias("text"))
@@ -224,20 +238,20 @@ def find_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     # Nearly all keys belong to one document: only those counted twice are worth their documents' ids.
     keyed = sketches.frame.where("set_id is not null").select("set_id", "common", F.explode("keys").alias("key"))
-    shared = stage(keyed.groupBy("key").count().where("count > 1").select("key"), "shared-keys").frame
+    shared = stage(keyed.groupBy("key").count().where("count > 1"), "shared-keys").frame
     shared = F.broadcast(shared) if shared.count() <= BROADCAST_KEYS else shared
-    member = stage(keyed.join(shared, "key").distinct(), "members")
+    # A set has as many keys as bands, so its window is no larger than the text it comes from.
+    own = Window.partitionBy("set_id")
+    rare = keyed.join(shared, "key").dropDuplicates(["set_id", "key"]).select(
+        "key", "set_id", "common", F.row_number().over(own.orderBy(F.desc("count"), "key")).alias("place"), F.count("*").over(own).alias("weight"))
+    rare = stage(rare.where("place >= common").select("key", "set_id", "weight"), "members")
     sketches.drop()
-    # Texts with a phrase in common share fewer keys than linked ones must.
-    enough = member.frame.groupBy("set_id", "common").count().where("count >= common").select("set_id")
-    member = stage(member.frame.join(enough, "set_id").select("key", "set_id"), "members").frame
 
     # Stars: the centre of a key is the document with the most shared keys.
-    weight = member.groupBy("set_id").agg(F.count("*").alias("weight"))
-    weighted = member.join(weight, "set_id")
-    centre = weighted.groupBy("key").agg(F.max(F.struct("weight", "set_id")).alias("best")).select("key", F.col("best.set_id").alias("centre"))
-    centre = stage(centre, "centres").frame
-    stars = member.join(centre, "key").where("set_id <> centre").select("set_id", "centre").distinct()
+    best = rare.frame.groupBy("key").agg(F.max(F.struct("weight", "set_id")).alias("best")).select("key", F.col("best.set_id").alias("centre"))
+    member = stage(rare.frame.select("key", "set_id").join(best, "key"), "star-members").frame
+    rare.drop()
+    stars = member.where("set_id <> centre").select("set_id", "centre").distinct()
 
     # Only documents that share a key are read again, one for each different set.
     chosen = rows.join(member.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(
@@ -260,7 +274,7 @@ def find_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     label = components(links)
 
     # Rest: stars with keys whose documents are still apart.
-    placed = stage(member.join(centre, "key").join(label, member.set_id == label.node, "left").select(
+    placed = stage(member.join(label, member.set_id == label.node, "left").select(
         "key", "centre", "set_id", F.coalesce("component", "set_id").alias("part")), "placed").frame
     open_keys = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("key")
     apart = stage(placed.join(open_keys, "key").select("centre", "set_id", "part").distinct(), "apart").frame
@@ -277,7 +291,7 @@ def find_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     out = joined.join(best, "group", "left").select(
         "id", "version", "size", F.when(F.col("group").isNull(), F.col("id")).otherwise(F.col("first.id")).alias("first_id"),
         F.when(F.col("group").isNull(), F.col("version")).otherwise(F.col("first.version")).alias("first_version"))
-    return stage(out, "similar").frame
+    return stage(out, "similar")
 
 
 def drop_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS,

@@ -6,6 +6,7 @@ than computed again, so numbers handed out while it was written stay as they are
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -31,17 +32,24 @@ class Staged:
         folder.getFileSystem(conf).delete(folder, True)
 
 
-_recorders: list[list[Staged]] = []
+class _Recorders(threading.local):
+    """The lists that tables staged by this thread are added to."""
+
+    def __init__(self) -> None:
+        self.lists: list[list[Staged]] = []
+
+
+_recorders = _Recorders()
 
 
 @contextmanager
 def recorded(made: list[Staged]) -> Iterator[None]:
     """Add the tables staged inside the block to ``made``, so that the caller can drop them later."""
-    _recorders.append(made)
+    _recorders.lists.append(made)
     try:
         yield
     finally:
-        _recorders.pop()
+        _recorders.lists.pop()
 
 
 def stage(df: DataFrame, label: str) -> Staged:
@@ -49,7 +57,7 @@ def stage(df: DataFrame, label: str) -> Staged:
     path = new_work_root(df.sparkSession, label)
     df.write.option("compression", "zstd").parquet(path)
     staged = Staged(df.sparkSession.read.schema(df.schema).parquet(path), path)
-    for made in _recorders:
+    for made in _recorders.lists:
         made.append(staged)
     return staged
 
