@@ -68,10 +68,25 @@ def delivery_keys(lines: DataFrame, groups: DataFrame, held: DataFrame) -> DataF
     )
 
 
-def delivery_order(lines: DataFrame) -> DataFrame:
+EXTENT = ["first_line", "last_line", "line_count"]
+
+
+def delivery_extents(lines: DataFrame) -> DataFrame:
+    """First and last line number of each delivery and how many different ones it has.
+
+    Line numbers are collected as the bits of one number per 64 lines. So tasks send a row per 64 lines at most, and exact
+    copies of a line count once.
+    """
+    bit = F.expr("shiftleft(1L, cast(line_no % 64 as int))")
+    chunks = lines.groupBy(*X.DELIVERY, F.floor(F.col("line_no") / 64).alias("chunk")).agg(
+        F.min("line_no").alias("low"), F.max("line_no").alias("high"), F.bit_or(bit).alias("bits"))
+    return chunks.groupBy(*X.DELIVERY).agg(F.min("low").alias("first_line"), F.max("high").alias("last_line"),
+                                           F.sum(F.bit_count("bits")).alias("line_count"))
+
+
+def delivery_order(deliveries: DataFrame) -> DataFrame:
     """Every delivery with its run position ``seq`` = 1, 2, ... by landed_at, then file_name."""
-    deliveries = lines.select(*X.DELIVERY).distinct()
-    return number_rows(deliveries, [F.col("landed_at"), F.col("file_name")], "seq")
+    return number_rows(deliveries.select(*X.DELIVERY), [F.col("landed_at"), F.col("file_name")], "seq")
 
 
 def _resolve_statuses(order: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -112,13 +127,12 @@ def _resolve_statuses(order: DataFrame, pairs: DataFrame) -> DataFrame:
         status = status.unionByName(decided).checkpoint(eager=True)
 
 
-def plan_loads(lines: DataFrame, groups: DataFrame, held: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Outcome of replaying every delivery in order against the ``held`` keys.
+def plan_loads(lines: DataFrame, groups: DataFrame, held: DataFrame, order: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Outcome of replaying every delivery in ``order`` (see :func:`delivery_order`) against the ``held`` keys.
 
     Returns ``(runs, inserts)``: one row per delivery (file_name, landed_at, seq, status,
     rows_inserted) and one row per inserted key (full_date, group_id, index_value, seq).
     """
-    order = delivery_order(lines)
     pairs = delivery_keys(lines, groups, held).join(order, X.DELIVERY).checkpoint(eager=True)
     status = _resolve_statuses(order, pairs)
     ok_pairs = pairs.join(status.filter(F.col("status") == SUCCESS), "seq", "left_semi")
@@ -197,17 +211,12 @@ def alerts_from_exports(lines: DataFrame, groups: DataFrame, year: int,
     )
 
 
-def fact_rows(inserts: DataFrame, months: DataFrame, first_log_id: DataFrame, base_record_id: DataFrame,
-              now: dt.datetime) -> DataFrame:
-    """New fact rows for the inserted keys: record ids from the natural key, the batch's log id.
-
-    ``first_log_id`` (column ``_log0``) and ``base_record_id`` (column ``_base``) are one-row
-    relations; delivery ``seq`` gets log id ``_log0 + seq - 1``.
-    """
-    with_ids = X.one_row_join(X.one_row_join(inserts, first_log_id), base_record_id)
-    return with_ids.join(F.broadcast(months.select("date_id", "full_date")), "full_date").select(
-        X.record_id_for(F.col("_base"), "full_date", "group_id").alias("record_id"),
-        (F.col("_log0") + F.col("seq") - 1).alias("batch_id"),
+def fact_rows(inserts: DataFrame, months: DataFrame, first_log_id: int, top_record_id: int, now: dt.datetime) -> DataFrame:
+    """New fact rows for the inserted keys: record ids from the natural key, above ``top_record_id``. Delivery ``seq`` gets
+    log id ``first_log_id + seq - 1``."""
+    return inserts.join(F.broadcast(months.select("date_id", "full_date")), "full_date").select(
+        X.record_id_for(F.lit(top_record_id), "full_date", "group_id").alias("record_id"),
+        (F.lit(first_log_id) + F.col("seq") - 1).alias("batch_id"),
         "date_id",
         "group_id",
         "index_value",

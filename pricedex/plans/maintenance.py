@@ -1,14 +1,15 @@
 """Warehouse jobs that change tables: loads, recalculation, summary sync, housekeeping, rewrites.
 
-Every job reads the current versions from a :class:`~pricedex.sources.store.Warehouse`, computes
-each new table completely as a DataFrame, and publishes it as a new version, so readers switch
-at once and a job that dies leaves the old versions current. Jobs return a small DataFrame that
-describes what they did.
+Every job reads the current state of a :class:`~pricedex.sources.store.Warehouse`, computes what is new as
+DataFrames and commits all tables that it changes at once, so a job that dies changes none of them. Only
+the log differs: a load first commits its rows as ``PARTIAL`` and closes them in its last commit, so a dead load
+can be told by the rows it left open. Jobs return a DataFrame that describes what they did.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pricedex.functions import scalars as S
 from pricedex.operators import changes as CH
 from pricedex.operators import exports as X
+from pricedex.operators import layout
 from pricedex.operators import loading as L
 from pricedex.operators import summary as SM
 from pricedex.operators.numbering import number_rows
@@ -27,76 +29,87 @@ LOG_COLUMNS = ["log_id", "load_type", "rows_inserted", "rows_updated", "status",
                "completed_at", "error_message"]
 
 
-def _one_value(df: DataFrame, expr, name: str) -> DataFrame:
-    return df.agg(expr.alias(name))
-
-
 class LateLines(RuntimeError):
     """Raised when lines land for a delivery whose batch has already run without them."""
 
 
-def unloaded_lines(wh: Warehouse, lines: DataFrame) -> DataFrame:
-    """The lines of deliveries that no earlier load ran.
+def unloaded_lines(wh: Warehouse, lines: DataFrame, extents: DataFrame | None = None) -> DataFrame:
+    """The lines of deliveries that no earlier load ran. ``extents`` are those of ``lines``, if known.
 
     Lines of a delivery that ran before are dropped as a replay if they are the same ones. A part of it
     that was missing then raises :class:`LateLines`: its batch is closed, and dropping it would lose data.
     """
     done = wh.table("cpi_deliveries")
-    extent = ["first_line", "last_line", "line_count"]
-    again = lines.join(done.select(*X.DELIVERY, *extent), X.DELIVERY)
-    seen = again.groupBy(*X.DELIVERY, *extent).agg(
-        F.min("line_no").alias("low"), F.max("line_no").alias("high"), F.countDistinct("line_no").alias("count_now"))
-    late = seen.filter((F.col("low") != F.col("first_line")) | (F.col("high") != F.col("last_line"))
-                       | (F.col("count_now") != F.col("line_count"))).first()
+    if done.isEmpty():
+        return lines
+    extents = L.delivery_extents(lines) if extents is None else extents
+    then = done.select(*X.DELIVERY, *[F.col(c).alias(f"old_{c}") for c in L.EXTENT])
+    changed = [F.col(c) != F.col(f"old_{c}") for c in L.EXTENT]
+    late = extents.join(then, X.DELIVERY).filter(changed[0] | changed[1] | changed[2]).first()
     if late is not None:
-        raise LateLines(f"{late.file_name} landed at {late.landed_at} was loaded with {late.line_count} lines from {late.first_line} "
-                        f"to {late.last_line}, and now has {late.count_now} from {late.low} to {late.high}")
+        raise LateLines(f"{late.file_name} landed at {late.landed_at} was loaded with {late.old_line_count} lines from {late.old_first_line} "
+                        f"to {late.old_last_line}, and now has {late.line_count} from {late.first_line} to {late.last_line}")
     return lines.join(done.select(*X.DELIVERY), X.DELIVERY, "left_anti")
 
 
+def open_log(wh: Warehouse, batches: DataFrame, load_type: str, now: dt.datetime) -> str:
+    """Log runs that begin as ``PARTIAL``; ``batches`` has their ``log_id``. Returns the folder to close."""
+    zero = F.lit(0).cast("long")
+    return wh.append("cpi_load_log", batches.select(
+        "log_id", F.lit(load_type).alias("load_type"), zero.alias("rows_inserted"), zero.alias("rows_updated"), F.lit("PARTIAL").alias("status"),
+        F.lit(now).alias("started_at"), F.lit(None).alias("completed_at"), F.lit(None).alias("error_message")))
+
+
+def close_log(wh: Warehouse, opened: str, results: DataFrame, load_type: str, now: dt.datetime, begun: float) -> None:
+    """Replace the rows of :func:`open_log` by ``results`` (log_id, status, rows_inserted, rows_updated). The end time is
+    the start time and what has passed since ``begun`` on the monotonic clock."""
+    wh.append("cpi_load_log", results.select(
+        "log_id", F.lit(load_type).alias("load_type"), "rows_inserted", "rows_updated", "status", F.lit(now).alias("started_at"),
+        F.lit(now + dt.timedelta(seconds=time.monotonic() - begun)).alias("completed_at"),
+        F.when(F.col("status") == L.FAILED, F.lit(L.LOAD_ERROR)).alias("error_message")), instead_of=opened)
+
+
+def next_log_id(wh: Warehouse) -> int:
+    """The first unused log id; those of dead loads count as used."""
+    return (wh.load_log.agg(F.max("log_id").alias("top")).first()["top"] or 0) + 1
+
+
 def load_exports(wh: Warehouse, lines: DataFrame, now: dt.datetime, load_type: str = "FULL",
                  stop_at_failure: bool = False) -> DataFrame:
     """Load every delivery of ``lines`` as one all-or-nothing batch each, in arrival order.
 
-    Steps: extend the month dimension with new parseable months; settle every delivery's outcome
-    (see :mod:`pricedex.operators.loading`); append the inserted facts with their batch id and NULL
-    changes; append one log row per delivery; upsert the inserted facts into the summary.
+    First the log gets a ``PARTIAL`` row per delivery. Then every delivery's outcome is settled
+    (see :mod:`pricedex.operators.loading`). One commit adds the new parseable months, the inserted facts with their
+    batch id and NULL changes, their summary rows and the ledger's rows, and closes the log rows.
     Deliveries that an earlier load ran, successfully or not, are left out, so a rerun inserts nothing.
     With ``stop_at_failure`` nothing after the first failed delivery runs. The failure is logged but stays out
     of the ledger, so the next load tries that delivery again.
     Returns one row per delivery that ran: file_name, landed_at, batch_id, status, rows_inserted.
     """
-    lines = unloaded_lines(wh, lines)
-    months = wh.publish("cpi_months", X.date_dim_extend(wh.months, lines))
-    facts, log = wh.facts, wh.load_log
-    held = L.held_keys(facts, months)
-    runs, inserts = L.plan_loads(lines, wh.groups, held)
+    begun = time.monotonic()
+    extents = L.delivery_extents(lines).checkpoint(eager=True)
+    lines = unloaded_lines(wh, lines, extents)
+    order = L.delivery_order(unloaded_lines(wh, extents, extents)).checkpoint(eager=True)
+    log0 = next_log_id(wh)
+    batch_id = (F.lit(log0) + F.col("seq") - 1).alias("batch_id")
+    if order.isEmpty():
+        return order.select(*X.DELIVERY, batch_id, F.lit("").alias("status"), F.lit(0).cast("long").alias("rows_inserted"))
+    opened = open_log(wh, order.select(batch_id.alias("log_id")), load_type, now)
+
+    facts, months = wh.facts, wh.months
+    runs, inserts = L.plan_loads(lines, wh.groups, L.held_keys(facts, months), order)
     if stop_at_failure:
         runs, inserts = L.until_failure(runs, inserts)
-    log0 = _one_value(log, F.coalesce(F.max("log_id"), F.lit(0)).cast("long") + 1, "_log0").checkpoint(eager=True)
-    base = _one_value(facts, F.coalesce(F.max("record_id"), F.lit(0)).cast("long"), "_base").checkpoint(eager=True)
-    runs = X.one_row_join(runs, log0).withColumn("batch_id", F.col("_log0") + F.col("seq") - 1)
-    runs = runs.select(*X.DELIVERY, "batch_id", "status", "rows_inserted").checkpoint(eager=True)
-
-    new_facts = L.fact_rows(inserts, months, log0, base, now).checkpoint(eager=True)
-    log_rows = runs.select(
-        F.col("batch_id").alias("log_id"),
-        F.lit(load_type).alias("load_type"),
-        "rows_inserted",
-        F.lit(0).cast("long").alias("rows_updated"),
-        "status",
-        F.lit(now).alias("started_at"),
-        F.lit(now).alias("completed_at"),
-        F.when(F.col("status") == L.FAILED, F.lit(L.LOAD_ERROR)).alias("error_message"),
-    )
-    # Facts, log and ledger only gain rows, so only the new rows are written.
-    wh.append("cpi_facts", new_facts.select(*FACT_COLUMNS), sort_within=["group_id", "date_id"])
-    wh.append("cpi_load_log", log_rows)
-    wh.publish("cpi_summary", SM.upsert(wh.summary, new_facts, now))
-    extent = lines.groupBy(*X.DELIVERY).agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"),
-                                            F.countDistinct("line_no").alias("line_count"))
-    closed = runs.filter(F.col("status") != L.FAILED) if stop_at_failure else runs
-    wh.append("cpi_deliveries", closed.join(extent, X.DELIVERY))
+    runs = runs.select(*X.DELIVERY, batch_id, "status", "rows_inserted").checkpoint(eager=True)
+    base = facts.agg(F.max("record_id").alias("top")).first()["top"] or 0
+    with wh.transaction():
+        months = wh.publish("cpi_months", X.date_dim_extend(months, lines))
+        # Facts, log and ledger only gain rows, so only the new rows are written.
+        added = wh.append("cpi_facts", L.fact_rows(inserts, months, log0, base, now), sort_within=["group_id", "date_id"])
+        wh.publish("cpi_summary", SM.upsert(wh.summary, wh.spark.read.parquet(added), now))
+        closed = runs.filter(F.col("status") != L.FAILED) if stop_at_failure else runs
+        wh.append("cpi_deliveries", closed.join(extents, X.DELIVERY))
+        close_log(wh, opened, runs.select(F.col("batch_id").alias("log_id"), "status", "rows_inserted", F.lit(0).alias("rows_updated")), load_type, now, begun)
     return runs
 
 
@@ -136,15 +149,13 @@ def delete_observation(wh: Warehouse, date_id: int, group_id: int) -> DataFrame:
     """Remove one (month, group) from facts and summary, and the month when nothing refers to it."""
     key = (F.col("date_id") == date_id) & (F.col("group_id") == group_id)
     before = {n: wh.table(n).count() for n in ("cpi_facts", "cpi_summary", "cpi_months")}
-    facts = wh.publish("cpi_facts", wh.facts.filter(~F.coalesce(key, F.lit(False))))
-    summary = wh.publish("cpi_summary", wh.summary.filter(~F.coalesce(key, F.lit(False))))
-    still_used = facts.filter(F.col("date_id") == date_id).limit(1).count() + summary.filter(
-        F.col("date_id") == date_id
-    ).limit(1).count()
-    months = wh.months
-    if still_used == 0:
-        months = wh.publish("cpi_months", months.filter(~F.coalesce(F.col("date_id") == date_id, F.lit(False))))
-    after = {"cpi_facts": facts.count(), "cpi_summary": summary.count(), "cpi_months": months.count()}
+    of_month = F.col("date_id") == date_id
+    with wh.transaction():
+        facts = wh.publish("cpi_facts", wh.facts.filter(~F.coalesce(key, F.lit(False))))
+        summary = wh.publish("cpi_summary", wh.summary.filter(~F.coalesce(key, F.lit(False))))
+        if facts.filter(of_month).isEmpty() and summary.filter(of_month).isEmpty():
+            wh.publish("cpi_months", wh.months.filter(~F.coalesce(of_month, F.lit(False))))
+    after = {"cpi_facts": facts.count(), "cpi_summary": summary.count(), "cpi_months": wh.months.count()}
     rows = [(n, before[n], after[n]) for n in ("cpi_facts", "cpi_summary", "cpi_months")]
     return wh.spark.createDataFrame(rows, "table_name string, rows_before long, rows_after long")
 
@@ -187,30 +198,34 @@ def append_facts(wh: Warehouse, rows: DataFrame, now: dt.datetime) -> DataFrame:
     judged = judged.withColumn("reason", reason).checkpoint(eager=True)
     accepted = judged.filter(F.col("reason").isNotNull()).isEmpty()
     if accepted:
-        base = _one_value(facts, F.coalesce(F.max("record_id"), F.lit(0)).cast("long") + 1, "_base")
-        numbered = number_rows(X.one_row_join(judged, base), [F.col("date_id"), F.col("group_id")],
-                               "record_id", start=F.col("_base"))
+        top = facts.agg(F.max("record_id").alias("top")).first()["top"] or 0
+        numbered = number_rows(judged, [F.col("date_id"), F.col("group_id")], "record_id", start=top + 1)
         new = numbered.select(
             "record_id", "batch_id", "date_id", "group_id", "index_value",
             F.lit(None).cast(S.CHANGE_TYPE_NAME).alias("mom_change"),
             F.lit(None).cast(S.CHANGE_TYPE_NAME).alias("yoy_change"),
             F.lit(now).alias("load_timestamp"),
         ).checkpoint(eager=True)
-        wh.append("cpi_facts", new.select(*FACT_COLUMNS), sort_within=["group_id", "date_id"])
-        wh.publish("cpi_summary", SM.upsert(wh.summary, new, now))
+        with wh.transaction():
+            wh.append("cpi_facts", new.select(*FACT_COLUMNS), sort_within=["group_id", "date_id"])
+            wh.publish("cpi_summary", SM.upsert(wh.summary, new, now))
     return judged.select("date_id", "group_id", "index_value", F.lit(accepted).alias("accepted"), "reason")
 
 
-def cluster_facts(wh: Warehouse, partitions: int | None = None) -> DataFrame:
-    """Rewrite the facts range-partitioned and sorted by (group_id, date_id).
+#: Fewest files of a clustered fact table: eight bands of groups by eight bands of months.
+CLUSTER_FILES = 64
 
-    Each output file then covers a narrow band of groups with ordered months, so Parquet min/max
-    statistics let a group-plus-month-range read skip almost every file and row group.
-    """
-    facts = wh.facts
-    n = partitions or int(wh.spark.conf.get("spark.sql.shuffle.partitions"))
-    clustered = facts.repartitionByRange(n, "group_id", "date_id").sortWithinPartitions("group_id", "date_id")
-    return wh.publish("cpi_facts", clustered)
+
+def clustered(wh: Warehouse, facts: DataFrame, files: int | None = None) -> DataFrame:
+    """``facts`` dealt over files that each hold a narrow band of groups and of months, so that Parquet min/max statistics
+    let a read of one group, of one month or of a month range of one group skip most of them."""
+    n = files or max(CLUSTER_FILES, int(wh.spark.conf.get("spark.sql.shuffle.partitions")))
+    return layout.interleaved(facts, "group_id", "date_id", n)
+
+
+def cluster_facts(wh: Warehouse, files: int | None = None) -> DataFrame:
+    """Rewrite the facts clustered by group and month."""
+    return wh.publish("cpi_facts", clustered(wh, wh.facts, files))
 
 
 def rebuild_from_exports(wh: Warehouse, now: dt.datetime) -> DataFrame:
@@ -231,8 +246,9 @@ def stage_csv(wh: Warehouse, source_system: str, now: dt.datetime) -> DataFrame:
     column into ``cpi_staging_checks``, published with the staging table, for the loader's
     monitoring rather than cut or dropped.
     """
-    staged = wh.publish("cpi_staging", CSV.staged_rows(wh.csv_files, source_system, now))
-    wh.publish("cpi_staging_checks", CSV.staging_length_violations(staged))
+    with wh.transaction():
+        staged = wh.publish("cpi_staging", CSV.staged_rows(wh.csv_files, source_system, now))
+        wh.publish("cpi_staging_checks", CSV.staging_length_violations(staged))
     return staged
 
 

@@ -1,10 +1,11 @@
-"""Versioned tables: every write publishes a new immutable version that readers switch to at once.
+"""Warehouse tables as plain Parquet folders, and commits that switch any number of tables at once.
 
-A table ``name`` under a warehouse root lives as ``<root>/<name>/v<k>/``, one Parquet folder per
-version. A version becomes visible only when its write job has committed (the Hadoop output
-committer writes ``_SUCCESS`` last), so a reader never sees a half-written table, and a job that
-dies mid-write leaves the previous version current. Tables that were never written under the
-root are read from the seed folder ``<seed>/<name>.parquet`` (the landed inputs).
+A commit is one small file, ``<root>/_commits/<n>.json``, that names the folders of every table written so far. Readers
+take the newest one. Table data is written to new folders first and the commit file last, so a job that
+dies anywhere before leaves everything as it was: nothing names its folders. Folders never change once named, so a
+DataFrame read before a commit stays valid after it.
+
+Tables that no commit names are read from the seed folder ``<seed>/<name>.parquet`` (the landed inputs).
 
 Work folders come from ``spark.checkpoint.dir``, the shared folder the cluster names for lineage
 cuts, so that every executor can read what another one wrote.
@@ -12,16 +13,21 @@ cuts, so that every executor can read what another one wrote.
 
 from __future__ import annotations
 
+import json
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricedex.sources import tables as T
 
-_VERSION = re.compile(r"^v(\d+)$")
-_ATTEMPT = re.compile(r"^v(\d+)(?:\.parent)?$")
+_COMMIT = re.compile(r"^(\d+)\.json$")
+
+#: Folders of one table beyond which an append writes the table anew as a single folder.
+MAX_FOLDERS = 64
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -53,34 +59,16 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def _committed_versions(spark: SparkSession, folder: str) -> list[int]:
-    fs, p, jvm = _fs(spark, folder)
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        m = _VERSION.match(status.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(m.group(1)))
-    return sorted(out)
+class ConflictingCommit(RuntimeError):
+    """Raised when another job committed since this one read the warehouse."""
 
 
-def _next_version(spark: SparkSession, folder: str) -> int:
-    """A version number no write has used yet, committed or not.
+class Warehouse:
+    """The tables of one warehouse: seed tables read as landed, later states written under ``root``.
 
-    A write that died leaves its folder or marker behind without ``_SUCCESS``; taking a number
-    past every attempt means a new write never lands on, or inherits a marker from, a dead one.
+    Each :meth:`publish` and :meth:`append` commits by itself, unless it happens inside :meth:`transaction`. One job
+    at a time writes to a warehouse; a second one that commits in between makes the first fail.
     """
-    fs, p, _ = _fs(spark, folder)
-    if not fs.exists(p):
-        return 1
-    used = [int(m.group(1)) for status in fs.listStatus(p)
-            if (m := _ATTEMPT.match(status.getPath().getName()))]
-    return max(used, default=0) + 1
-
-
-class Warehouse:
-    """The tables of one warehouse: seed tables read as landed, new versions published under root."""
 
     def __init__(self, spark: SparkSession, seed: str, root: str | None = None,
                  start_empty: frozenset[str] = frozenset()):
@@ -88,90 +76,96 @@ class Warehouse:
         self.start_empty = start_empty
         self.seed = seed.rstrip("/")
         self.root = root.rstrip("/") if root else None
+        self._open: dict[str, list[str]] | None = None  # folders as the open transaction sees them
 
-    def _folder(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def version(self, name: str) -> int:
-        """Current published version of a table, 0 when it is still the seed table."""
+    def _last_commit(self) -> int:
         if self.root is None:
             return 0
-        found = _committed_versions(self.spark, self._folder(name))
-        return found[-1] if found else 0
-
-    def _parent(self, name: str, k: int) -> int | None:
-        """The version an appended version ``k`` extends, or None for a complete version."""
-        fs, path, _ = _fs(self.spark, f"{self._folder(name)}/v{k}.parent")
-        if not fs.exists(path):
-            return None
+        fs, folder, _ = _fs(self.spark, f"{self.root}/_commits")
+        if not fs.exists(folder):
+            return 0
+        names = [_COMMIT.match(status.getPath().getName()) for status in fs.listStatus(folder)]
+        return max((int(m.group(1)) for m in names if m), default=0)
+
+    def _committed(self, n: int) -> dict[str, list[str]]:
+        if not n:
+            return {}
+        fs, path, jvm = _fs(self.spark, f"{self.root}/_commits/{n}.json")
         stream = fs.open(path)
         try:
-            return int(stream.readUTF())
+            return json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
         finally:
             stream.close()
 
-    def _paths(self, name: str, k: int) -> list[str]:
-        """Parquet folders making up version ``k``: an appended version adds its own rows to its
-        parent's; the chain ends at a complete version or at the seed."""
-        paths = []
-        while k:
-            paths.append(f"{self._folder(name)}/v{k}")
-            parent = self._parent(name, k)
-            if parent is None:
-                return paths
-            k = parent
-        if name in T.LANDED and name not in self.start_empty:
-            paths.append(T.table_path(self.seed, name))
-        return paths
-
-    def table(self, name: str) -> DataFrame:
-        paths = self._paths(name, self.version(name))
-        if not paths:
-            return T.empty_table(self.spark, name)
-        return self.spark.read.schema(T.SCHEMAS[name]).parquet(*paths)
+    def _commit(self, n: int, folders: dict[str, list[str]]) -> None:
+        """Make ``folders`` the warehouse's state number ``n``. The rename shows the whole file or none of it."""
+        fs, draft, jvm = _fs(self.spark, f"{self.root}/_commits/draft-{uuid.uuid4().hex}")
+        stream = fs.create(draft, False)
+        try:
+            stream.write(json.dumps(folders, indent=1).encode())
+        finally:
+            stream.close()
+        final = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits/{n}.json")
+        if fs.exists(final) or not fs.rename(draft, final):
+            raise ConflictingCommit(f"another job committed state {n} of {self.root}")
 
-    def append(self, name: str, rows: DataFrame, sort_within: list[str] | None = None) -> DataFrame:
-        """Publish the next version of ``name`` as the current one plus ``rows``.
+    @contextmanager
+    def transaction(self) -> Iterator[None]:
+        """Commit all tables written inside the block together at its end, or none of them if it fails.
 
-        Only the new rows are written. The new version names its parent in a small marker file,
-        written before the rows. The version becomes visible when its write commits, like a
-        complete version. The next complete :meth:`publish` ends the chain again.
+        Reads inside the block see its own writes. A transaction inside another one is a part of it.
         """
         if self.root is None:
-            raise RuntimeError("this warehouse has no root to publish to")
-        current = self.version(name)
-        k = _next_version(self.spark, self._folder(name))
-        fs, path, _ = _fs(self.spark, f"{self._folder(name)}/v{k}.parent")
-        stream = fs.create(path, False)
+            raise RuntimeError("this warehouse has no root to write to")
+        if self._open is not None:
+            yield
+            return
+        n = self._last_commit()
+        before = self._committed(n)
+        self._open = dict(before)
         try:
-            stream.writeUTF(str(current))
+            yield
+            if self._open != before:
+                self._commit(n + 1, self._open)
         finally:
-            stream.close()
-        schema = T.SCHEMAS[name]
-        out = rows.select([rows[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-        if sort_within:
-            out = out.sortWithinPartitions(*sort_within)
-        out.write.mode("errorifexists").parquet(f"{self._folder(name)}/v{k}")
-        return self.table(name)
+            self._open = None
 
-    def publish(self, name: str, df: DataFrame, sort_within: list[str] | None = None,
-                partitions: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the next version of ``name`` and return a reader of it.
+    def folders(self, name: str) -> list[str]:
+        """Paths of the Parquet folders (or the seed table) that make up a table."""
+        state = self._open if self._open is not None else self._committed(self._last_commit())
+        if name in state:
+            return state[name]
+        return [T.table_path(self.seed, name)] if name in T.LANDED and name not in self.start_empty else []
 
-        The new version is computed completely from the old one before anything is switched,
-        so a table may be rewritten from itself.
-        """
-        if self.root is None:
-            raise RuntimeError("this warehouse has no root to publish to")
-        k = _next_version(self.spark, self._folder(name))
-        schema = T.SCHEMAS[name]
-        out = df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-        if partitions:
-            out = out.repartition(*partitions)
+    def table(self, name: str) -> DataFrame:
+        paths = self.folders(name)
+        return self.spark.read.schema(T.SCHEMAS[name]).parquet(*paths) if paths else T.empty_table(self.spark, name)
+
+    def _write(self, name: str, df: DataFrame, sort_within: list[str] | None) -> str:
+        """Write rows to a new folder of the table, which nothing names yet."""
+        path = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        out = df.select([df[f.name].cast(f.dataType).alias(f.name) for f in T.SCHEMAS[name].fields])
         if sort_within:
             out = out.sortWithinPartitions(*sort_within)
-        out.write.mode("errorifexists").parquet(f"{self._folder(name)}/v{k}")
-        return self.table(name)
+        out.write.mode("errorifexists").parquet(path)
+        return path
+
+    def append(self, name: str, rows: DataFrame, sort_within: list[str] | None = None, instead_of: str | None = None) -> str:
+        """Add ``rows`` to a table and return their folder. Only they are written, so the cost does not
+        grow with the table. ``instead_of`` is a folder appended earlier that the new one replaces."""
+        with self.transaction():
+            kept = [f for f in self.folders(name) if f != instead_of]
+            if len(kept) >= MAX_FOLDERS:
+                kept = [self._write(name, self.spark.read.schema(T.SCHEMAS[name]).parquet(*kept), sort_within)]
+            added = self._write(name, rows, sort_within)
+            self._open[name] = [*kept, added]
+        return added
+
+    def publish(self, name: str, df: DataFrame, sort_within: list[str] | None = None) -> DataFrame:
+        """Replace a table by ``df``, which may be computed from the table itself, and return a reader of it."""
+        with self.transaction():
+            self._open[name] = [self._write(name, df, sort_within)]
+            return self.table(name)
 
     @property
     def export_lines(self) -> DataFrame:

@@ -42,25 +42,26 @@ def _recalculate_touched(wh: Warehouse, now: dt.datetime) -> None:
     The first refresh recalculates every group and upserts every fact, since the landed changes
     may be stale. After that a group's changes only move when its rows do, so each refresh
     recalculates the groups holding facts of batches after the recorded state, and upserts only
-    their facts into the summary. The state is published last: a refresh that dies before it is
+    their facts into the summary. Facts, summary and state change in one commit: a refresh that dies before it is
     simply redone on the replayed micro-batch.
     """
     state = wh.table("cpi_refresh_state").agg(F.max("recalculated_through").alias("_through")).first()
     through = state["_through"]
     top = wh.load_log.agg(F.max("log_id").alias("_top")).first()["_top"]
-    if through is None:
-        M.recalculate(wh)
-        M.refresh_summary(wh, now)
-    elif top is not None and top > through:
-        facts = wh.facts
-        touched = facts.filter(F.col("batch_id") > F.lit(through)).select("group_id").distinct()
-        redone = CH.recalculate_changes(facts.join(touched, "group_id", "left_semi"))
-        kept = facts.join(touched, "group_id", "left_anti").select(*CH.FACT_COLUMNS)
-        redone = redone.checkpoint(eager=True)
-        wh.publish("cpi_facts", kept.unionByName(redone), sort_within=["group_id", "date_id"])
-        wh.publish("cpi_summary", SM.upsert(wh.summary, redone.select(*SM.KEY, *SM.MEASURES), now))
-    if top is not None and (through is None or top > through):
-        wh.publish("cpi_refresh_state", wh.spark.createDataFrame([(int(top),)], T.REFRESH_STATE))
+    with wh.transaction():
+        if through is None:
+            M.recalculate(wh)
+            M.refresh_summary(wh, now)
+        elif top is not None and top > through:
+            facts = wh.facts
+            touched = facts.filter(F.col("batch_id") > F.lit(through)).select("group_id").distinct()
+            redone = CH.recalculate_changes(facts.join(touched, "group_id", "left_semi"))
+            kept = facts.join(touched, "group_id", "left_anti").select(*CH.FACT_COLUMNS)
+            redone = redone.checkpoint(eager=True)
+            wh.publish("cpi_facts", kept.unionByName(redone), sort_within=["group_id", "date_id"])
+            wh.publish("cpi_summary", SM.upsert(wh.summary, redone.select(*SM.KEY, *SM.MEASURES), now))
+        if top is not None and (through is None or top > through):
+            wh.publish("cpi_refresh_state", wh.spark.createDataFrame([(int(top),)], T.REFRESH_STATE))
 
 
 def refresh_batch(wh: Warehouse, lines: DataFrame, now: dt.datetime, strict: bool = False) -> DataFrame | None:
@@ -70,10 +71,11 @@ def refresh_batch(wh: Warehouse, lines: DataFrame, now: dt.datetime, strict: boo
     it again and raises again, until the delivery loads or a refresh that isn't strict closes it as failed.
     Returns the delivery runs, or None when every delivery of ``lines`` was loaded before.
     """
-    fresh = M.unloaded_lines(wh, lines)
-    runs = None if fresh.isEmpty() else M.load_exports(wh, fresh, now, load_type="INCREMENTAL", stop_at_failure=strict)
+    runs = M.load_exports(wh, lines, now, load_type="INCREMENTAL", stop_at_failure=strict)
     _recalculate_touched(wh, now)
-    if strict and runs is not None:
+    if runs.isEmpty():
+        return None
+    if strict:
         failed = runs.filter(F.col("status") == "FAILED").select(*X.DELIVERY).first()
         if failed:
             raise FailedDeliveries(f"{failed.file_name} landed at {failed.landed_at} failed to load")

@@ -147,10 +147,10 @@ def test_clustered_facts_let_a_range_read_skip_files(spark):
 
     root = data_dir("sf0.01")
     wh = Warehouse(spark, root, new_work_root(spark, "cluster-test"))
-    M.cluster_facts(wh, partitions=32)
-    folder = f"{wh.root}/cpi_facts/v{wh.version('cpi_facts')}".removeprefix("file:")
-    touched = total = 0
-    for path in glob.glob(f"{folder}/*.parquet"):
+    M.cluster_facts(wh)
+    folder, = wh.folders("cpi_facts")
+    total = of_group = of_month = 0
+    for path in glob.glob(f"{folder.removeprefix('file:')}/*.parquet"):
         meta = pq.ParquetFile(path).metadata
         names = [meta.schema.column(i).name for i in range(meta.num_columns)]
         g, d = names.index("group_id"), names.index("date_id")
@@ -158,7 +158,7 @@ def test_clustered_facts_let_a_range_read_skip_files(spark):
             rg = meta.row_group(k)
             total += rg.num_rows
             gs, ds = rg.column(g).statistics, rg.column(d).statistics
-            if gs.min <= 5 <= gs.max and ds.min <= 350 and ds.max >= 300:
-                touched += rg.num_rows
+            of_group += rg.num_rows * (gs.min <= 5 <= gs.max and ds.min <= 350 and ds.max >= 300)
+            of_month += rg.num_rows * (ds.min <= 320 <= ds.max)
     assert total == B.read(root, "cpi_facts").shape[0]
-    assert touched <= total / 8
+    assert of_group <= total / 8 and of_month <= total / 4

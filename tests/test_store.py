@@ -1,4 +1,4 @@
-"""The versioned store: appended versions add rows to their parent, complete versions end the chain."""
+"""The warehouse store: folders, commits and transactions."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from landed import data_dir
 
+from pricedex.sources import store
 from pricedex.sources.store import Warehouse
 
 
@@ -22,42 +24,59 @@ def _names(df):
     return sorted(r.file_name for r in df.collect())
 
 
-def test_append_chain_and_publish(spark):
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    wh = Warehouse(spark, data_dir("sf0.001"), os.path.join(root, "wh"))
-    assert wh.table("cpi_deliveries").count() == 0
+def _warehouse(spark):
+    return Warehouse(spark, data_dir("sf0.001"), os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "wh"))
+
 
-    wh.append("cpi_deliveries", _deliveries(spark, ["a", "b"]))
-    wh.append("cpi_deliveries", _deliveries(spark, ["c"]))
-    assert wh.version("cpi_deliveries") == 2
-    assert _names(wh.table("cpi_deliveries")) == ["a", "b", "c"]
+def test_append_and_publish(spark, monkeypatch):
+    monkeypatch.setattr(store, "MAX_FOLDERS", 3)
+    wh = _warehouse(spark)
+    assert wh.table("cpi_deliveries").count() == 0
+    for names in (["a", "b"], ["c"], ["d"], ["e"]):
+        wh.append("cpi_deliveries", _deliveries(spark, names))
+    assert _names(wh.table("cpi_deliveries")) == ["a", "b", "c", "d", "e"]
+    assert len(wh.folders("cpi_deliveries")) == 2  # the first three became one
 
-    # A complete version read from the table itself ends the chain.
+    # A table may be rewritten from itself, and frames read before stay as they were.
     current = wh.table("cpi_deliveries")
     wh.publish("cpi_deliveries", current.filter(current.file_name != "b"))
-    assert _names(wh.table("cpi_deliveries")) == ["a", "c"]
+    assert _names(wh.table("cpi_deliveries")) == ["a", "c", "d", "e"]
+    assert _names(current) == ["a", "b", "c", "d", "e"]
 
-    wh.append("cpi_deliveries", _deliveries(spark, ["d"]))
-    assert _names(wh.table("cpi_deliveries")) == ["a", "c", "d"]
+    added = wh.append("cpi_deliveries", _deliveries(spark, ["f"]))
+    wh.append("cpi_deliveries", _deliveries(spark, ["g"]), instead_of=added)
+    assert _names(wh.table("cpi_deliveries")) == ["a", "c", "d", "e", "g"]
 
 
 def test_append_to_landed_table_keeps_seed_rows(spark):
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    wh = Warehouse(spark, data_dir("sf0.001"), os.path.join(root, "wh"))
+    wh = _warehouse(spark)
     seed = wh.table("cpi_load_log")
     before = seed.count()
-    extra = seed.limit(1)
-    wh.append("cpi_load_log", extra.checkpoint(eager=True))
+    wh.append("cpi_load_log", seed.limit(1))
     assert wh.table("cpi_load_log").count() == before + 1
 
 
-def test_dead_write_is_skipped(spark):
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    wh = Warehouse(spark, data_dir("sf0.001"), os.path.join(root, "wh"))
-    wh.append("cpi_deliveries", _deliveries(spark, ["a"]))
-    # A folder with no commit marker, as a write that died would leave it.
-    os.makedirs(os.path.join(root, "wh", "cpi_deliveries", "v2"))
-    assert _names(wh.table("cpi_deliveries")) == ["a"]
-    wh.append("cpi_deliveries", _deliveries(spark, ["b"]))
-    assert wh.version("cpi_deliveries") == 3
-    assert _names(wh.table("cpi_deliveries")) == ["a", "b"]
+def test_transaction_is_all_or_nothing(spark):
+    wh = _warehouse(spark)
+    reader = Warehouse(spark, wh.seed, wh.root)
+    with pytest.raises(ZeroDivisionError):
+        with wh.transaction():
+            wh.append("cpi_deliveries", _deliveries(spark, ["a"]))
+            assert _names(wh.table("cpi_deliveries")) == ["a"]
+            1 / 0
+    assert wh.table("cpi_deliveries").isEmpty()
+    with wh.transaction():
+        wh.append("cpi_deliveries", _deliveries(spark, ["b"]))
+        wh.publish("cpi_groups", wh.groups.limit(2))
+        assert reader.table("cpi_deliveries").isEmpty() and reader.groups.count() > 2
+    assert _names(reader.table("cpi_deliveries")) == ["b"] and reader.groups.count() == 2
+
+
+def test_second_writer_makes_the_first_fail(spark):
+    wh = _warehouse(spark)
+    other = Warehouse(spark, wh.seed, wh.root)
+    with pytest.raises(store.ConflictingCommit):
+        with wh.transaction():
+            wh.append("cpi_deliveries", _deliveries(spark, ["a"]))
+            other.append("cpi_deliveries", _deliveries(spark, ["b"]))
+    assert _names(wh.table("cpi_deliveries")) == ["b"]
