@@ -41,6 +41,7 @@ LOOKUP_DATE, LOOKUP_GROUP = dt.date(2025, 10, 1), 1
 RANGE_GROUP, RANGE_LO, RANGE_HI = 5, 300, 350
 DELETE_KEY = (512, 1)
 REBASE_MONTH = dt.date(2019, 12, 1)
+BASE_MONTH = dt.date(2023, 12, 1)  # where the warehouse's index is 100
 
 
 def work_warehouse(spark: SparkSession, root: str, label: str) -> Warehouse:
@@ -153,6 +154,16 @@ def alerts_from_exports(spark: SparkSession, root: str) -> DataFrame:
     return L.alerts_from_exports(wh.export_lines, wh.groups, REPORT_YEAR)
 
 
+def recover_from_other_bases(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return X.recover_from_other_bases(wh.export_lines, wh.groups, wh.months, wh.facts, BASE_MONTH)
+
+
+def published_change_check(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return CH.published_change_check(wh.facts, wh.months, X.published_changes(wh.export_lines, wh.groups, wh.months))
+
+
 # CSV files -----------------------------------------------------------------------------------
 
 def csv_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -182,6 +193,26 @@ def stream_cpi_refresh(spark: SparkSession, root: str) -> DataFrame:
     return ST.current_facts(wh)
 
 
+def refresh_from_csv_files(spark: SparkSession, root: str) -> DataFrame:
+    return M.refresh_from_csv(_work(spark, root, "refresh"), NOW)
+
+
+def apply_revisions(spark: SparkSession, root: str) -> DataFrame:
+    wh = _work(spark, root, "revisions")
+    return M.apply_revisions(wh, wh.export_lines, NOW)
+
+
+def new_inflation_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return M.new_alerts(_work(spark, root, "alerts"), NOW)
+
+
+def withdraw_load(spark: SparkSession, root: str) -> DataFrame:
+    """Take back the last successful load."""
+    wh = _work(spark, root, "withdraw")
+    return M.withdraw_load(wh, M.last_successful_load(wh), NOW).select(
+        "record_id", "batch_id", "date_id", "group_id", "index_value", "mom_change", "yoy_change")
+
+
 def recalculate_changes(spark: SparkSession, root: str) -> DataFrame:
     return M.recalculate(_work(spark, root, "recalc"))
 

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # The one series the warehouse loads: the index rebased to December 2023.
 CHOSEN_LABEL = "Consumer Price Index (Base Month December 2023 = 100)"
 
+# The publisher's own % change series by their distance in months.
+CHANGE_LABELS = {1: "Consumer Price Index, change over 1 month (%)", 12: "Consumer Price Index, change over 12 months (%)"}
+
 # Alert threshold on the year-over-year change, in percent.
 ALERT_THRESHOLD = 5.0
 
@@ -131,6 +134,16 @@ def index_from_text(c: str | Column = "value_text") -> tuple[Column, Column]:
     return value, F.coalesce(overflow, F.lit(False))
 
 
+def change_from_text(c: str | Column = "value_text") -> Column:
+    """A plain decimal number with an optional minus sign, rounded half away from zero to 2 places; NULL if it is none or
+    does not fit a change. Only the third fraction digit decides the rounding, so the text is cut after it."""
+    text = _col(c)
+    cut = F.regexp_extract(text, r"^(-?[0-9]+(?:\.[0-9]{1,3})?)[0-9]*\z", 1)
+    short = F.regexp_replace(cut, r"^(-?)0+(?=[0-9])", "$1")
+    rounded = F.round(F.when(F.length(short) <= 20, short).try_cast("decimal(38,3)"), 2)
+    return F.when(F.abs(rounded) <= F.lit(MAX_CHANGE_HUNDREDTHS / 100), rounded.cast(CHANGE_TYPE_NAME))
+
+
 def _hundredths(c: Column) -> Column:
     return (c * 100).cast("long")
 

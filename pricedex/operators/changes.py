@@ -61,3 +61,15 @@ def calendar_changes(facts: DataFrame, months: DataFrame) -> DataFrame:
         S.pct_change(current, "_at1").alias("mom_change"),
         S.pct_change(current, "_at12").alias("yoy_change"),
     )
+
+
+def published_change_check(facts: DataFrame, months: DataFrame, published: DataFrame) -> DataFrame:
+    """Calculated changes beside those that the publisher states (see :func:`~pricedex.operators.exports.published_changes`).
+
+    One row per fact and horizon with a published change. ``difference`` is calculated minus published.
+    """
+    calculated = calendar_changes(facts, months).select(
+        "record_id", "full_date", "group_id", F.explode(F.create_map(F.lit(1), "mom_change", F.lit(12), "yoy_change")).alias("horizon", "calculated_change"))
+    return calculated.join(published.select("full_date", "group_id", "horizon", "published_change"), ["full_date", "group_id", "horizon"]).select(
+        "record_id", "full_date", "group_id", "horizon", "calculated_change", "published_change",
+        (F.col("calculated_change") - F.col("published_change")).cast("decimal(7,2)").alias("difference"))

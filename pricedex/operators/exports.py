@@ -9,11 +9,14 @@ the exact spelling so that adaptive execution can broadcast it when it is measur
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricedex.functions import scalars as S
 from pricedex.operators.joins import lookup_join
+from pricedex.operators.numbering import number_rows
 
 DELIVERY = ["file_name", "landed_at"]
 LINE_KEY = ["file_name", "landed_at", "line_no"]
@@ -82,6 +85,57 @@ def attach_date_id(lines: DataFrame, months: DataFrame) -> DataFrame:
     return lines.join(F.broadcast(dim), "full_date", "inner")
 
 
+def latest_values(lines: DataFrame, source: DataFrame, keys: list[str], value: str = "index_value") -> DataFrame:
+    """Per key, the value of the line published last: by exported_at, then landed_at, file_name and line_no. ``source`` is
+    the table that ``lines`` were chosen from.
+
+    The order of deliveries is worked out once per delivery, so lines are compared by a single number each and
+    the aggregation stays a hash aggregation, with one row per key and task shuffled.
+    """
+    published = ["exported_at", "landed_at", "file_name"]
+    order = number_rows(source.select(*published).distinct(), [F.col(c) for c in published], "_order")
+    ranked = lookup_join(lines.select(*published, "line_no", value, *keys), order, published, salt_by=["line_no"])
+    newest = ranked.withColumn("_at", F.shiftleft("_order", 32) + F.col("line_no"))
+    return newest.groupBy(*keys).agg(F.max_by(value, "_at").alias(value))
+
+
+def other_base_values(lines: DataFrame, groups: DataFrame) -> DataFrame:
+    """Latest index values of every published series by base year: full_date, group_id, base_year, index_value."""
+    head, tail = S.CHOSEN_LABEL.split("2023")
+    year = F.regexp_extract("statistic_label", r"([0-9]{4}) *= *100\)$", 1)
+    of_year = lines.filter(year != "").withColumn("base_year", year.cast("int")).filter(
+        S.folded("statistic_label") == F.concat(F.lit(head), year, F.lit(tail)))
+    kept = with_month(numeric_filter(of_year)).filter(F.col("full_date").isNotNull())
+    valued = with_index(with_group_id(kept, groups, spellings_from=lines)).filter(~F.col("overflow"))
+    return latest_values(valued, lines, ["full_date", "group_id", "base_year"])
+
+
+def recover_from_other_bases(lines: DataFrame, groups: DataFrame, months: DataFrame, facts: DataFrame, base_month: dt.date) -> DataFrame:
+    """Months that are published on other index bases only, rebased so that ``base_month`` is 100.
+
+    A (month, group) is recovered if it has no fact and no value on the base of ``base_month``'s year, and if a series that holds it also
+    holds the group's ``base_month``, above zero. Of several such series, the one with the latest base year is taken.
+    """
+    values = other_base_values(lines, groups).checkpoint(eager=True)
+    key = ["full_date", "group_id"]
+    held = facts.join(F.broadcast(months.select("date_id", "full_date")), "date_id").select(*key).unionByName(
+        values.filter(F.col("base_year") == base_month.year).select(*key)).distinct()
+    bases = values.filter((F.col("full_date") == F.lit(base_month)) & (F.col("index_value") > 0)).select(
+        "group_id", "base_year", F.col("index_value").alias("base_index"))
+    candidates = values.filter(F.col("base_year") != base_month.year).join(bases, ["group_id", "base_year"]).join(held, key, "left_anti")
+    best = candidates.groupBy(*key).agg(F.max("base_year").alias("base_year"), *[F.max_by(c, "base_year").alias(c) for c in ("index_value", "base_index")])
+    return best.select(*key, "base_year", F.col("index_value").alias("published_index"), S.rebased("index_value", "base_index").alias("index_value"))
+
+
+def published_changes(lines: DataFrame, groups: DataFrame, months: DataFrame) -> DataFrame:
+    """Latest % changes that the publisher states: date_id, full_date, group_id, horizon (1 or 12 months), published_change."""
+    horizon = F.coalesce(*[F.when(S.is_chosen_series(label=label), n) for n, label in S.CHANGE_LABELS.items()])
+    stated = lines.withColumn("horizon", horizon).filter(F.col("horizon").isNotNull())
+    stated = stated.withColumn("published_change", S.change_from_text("value_text")).filter(F.col("published_change").isNotNull())
+    known = attach_date_id(with_group_id(with_month(stated), groups, spellings_from=lines), months)
+    return latest_values(known, lines, ["date_id", "full_date", "group_id", "horizon"], "published_change")
+
+
 def resolve_keys(lines: DataFrame, groups: DataFrame, months: DataFrame) -> DataFrame:
     """Loadable lines of the chosen series with their month and group keys; repeats kept."""
     resolved = attach_date_id(loadable_lines(lines, groups), months)

@@ -21,6 +21,7 @@ from pricedex.operators import layout
 from pricedex.operators import loading as L
 from pricedex.operators import summary as SM
 from pricedex.operators.numbering import number_rows
+from pricedex.plans import reports as R
 from pricedex.sources import csv_exports as CSV
 from pricedex.sources.store import Warehouse
 
@@ -126,6 +127,96 @@ def sync_summary(wh: Warehouse, now: dt.datetime) -> DataFrame:
     return wh.publish("cpi_summary", SM.sync_batch(wh.summary, wh.facts, wh.load_log, now))
 
 
+def _renew(wh: Warehouse, facts: DataFrame, now: dt.datetime) -> DataFrame:
+    """Replace the facts by ``facts`` with recalculated changes, bring them all into the summary, and return them."""
+    with wh.transaction():
+        stored = wh.publish("cpi_facts", CH.recalculate_changes(facts), sort_within=["group_id", "date_id"])
+        wh.publish("cpi_summary", SM.backfill(wh.summary, stored, now))
+    return stored
+
+
+def apply_revisions(wh: Warehouse, lines: DataFrame, now: dt.datetime) -> DataFrame:
+    """Bring loaded facts to the value that was published last, recalculate all changes and sync the summary.
+
+    No fact is added or removed. A second run over the same lines finds nothing to revise. The run is logged as an
+    ``INCREMENTAL`` load of its own. Returns one row per revised fact: record_id, date_id, group_id, old_index, new_index,
+    mom_change, yoy_change.
+    """
+    begun, log_id = time.monotonic(), next_log_id(wh)
+    opened = open_log(wh, wh.spark.range(log_id, log_id + 1).withColumnRenamed("id", "log_id"), "INCREMENTAL", now)
+    facts = wh.facts
+    valid = X.loadable_lines(lines, wh.groups).filter(~F.col("overflow"))
+    latest = X.attach_date_id(X.latest_values(valid, lines, ["full_date", "group_id"]), wh.months)
+    revised = facts.join(latest.select("date_id", "group_id", F.col("index_value").alias("new_index")), ["date_id", "group_id"]).filter(
+        ~F.col("index_value").eqNullSafe(F.col("new_index"))).select("record_id", F.col("index_value").alias("old_index"), "new_index").checkpoint(eager=True)
+    corrected = facts.join(revised.select("record_id", "new_index"), "record_id", "left").withColumn("index_value", F.coalesce("new_index", "index_value"))
+    with wh.transaction():
+        stored = _renew(wh, corrected, now)
+        result = wh.spark.createDataFrame([(log_id, "SUCCESS", 0, revised.count())], "log_id long, status string, rows_inserted long, rows_updated long")
+        close_log(wh, opened, result, "INCREMENTAL", now, begun)
+    return stored.join(revised, "record_id").select("record_id", "date_id", "group_id", "old_index", "new_index", "mom_change", "yoy_change")
+
+
+def new_alerts(wh: Warehouse, now: dt.datetime, threshold: float = S.ALERT_THRESHOLD) -> DataFrame:
+    """Recalculate all changes and find the months above the threshold that the stored changes did not show yet.
+
+    The new alerts go to ``cpi_new_alerts``, from where a notifier sends them, in the same commit as the recalculated
+    changes that later runs compare with. So a run that dies leaves both undone and the next one finds its alerts again,
+    while no finished run's alert is ever found twice. Returns this run's alerts.
+    """
+    facts = wh.facts
+    with wh.transaction():
+        stored = wh.publish("cpi_facts", CH.recalculate_changes(facts), sort_within=["group_id", "date_id"])
+        earlier = facts.select("record_id", F.col("yoy_change").alias("earlier_yoy")).filter(F.coalesce(F.col("earlier_yoy") <= threshold, F.lit(True)))
+        alerts = stored.filter(F.col("yoy_change") > threshold).join(earlier, "record_id")
+        alerts = alerts.join(F.broadcast(wh.months.select("date_id", "full_date")), "date_id").join(wh.groups.select("group_id", "group_name"), "group_id")
+        added = wh.append("cpi_new_alerts", alerts.withColumn("found_at", F.lit(now)))
+    return wh.spark.read.parquet(added).select("record_id", "full_date", "group_id", "group_name", "yoy_change", "earlier_yoy")
+
+
+def withdraw_load(wh: Warehouse, log_id: int | None, now: dt.datetime) -> DataFrame:
+    """Take back load ``log_id`` and whatever loads that died left behind, as if only the other loads had run.
+
+    Only facts of other ``SUCCESS`` loads stay; their changes are recalculated. Summary rows go with the last fact of their
+    key. The log rows of the withdrawn load and of unfinished ones are closed as ``FAILED``. All that is one commit; no load
+    may be running. A second run for the same load finds nothing left to do. Returns the remaining facts.
+    """
+    log, facts = wh.load_log, wh.facts
+    withdrawn = F.col("log_id").eqNullSafe(F.lit(log_id))
+    valid = log.filter((F.col("status") == "SUCCESS") & ~withdrawn).select(F.col("log_id").alias("batch_id")).distinct()
+    remaining, removed = facts.join(valid, "batch_id", "left_semi"), facts.join(valid, "batch_id", "left_anti")
+    closing = (withdrawn & (F.col("status") == "SUCCESS")) | F.col("status").isNull() | (F.col("status") == "PARTIAL")
+    if removed.isEmpty() and log.filter(closing).isEmpty():
+        return facts
+    gone = removed.select(*SM.KEY).distinct().join(remaining.select(*SM.KEY), SM.KEY, "left_anti")
+    with wh.transaction():
+        wh.publish("cpi_summary", wh.summary.join(gone, SM.KEY, "left_anti"))
+        stored = _renew(wh, remaining, now)
+        wh.publish("cpi_load_log", log.withColumns({
+            "status": F.when(closing, F.lit(L.FAILED)).otherwise(F.col("status")),
+            "completed_at": F.when(closing, F.lit(now)).otherwise(F.col("completed_at"))}))
+    return stored
+
+
+def last_successful_load(wh: Warehouse) -> int | None:
+    return wh.load_log.filter(F.col("status") == "SUCCESS").agg(F.max("log_id").alias("top")).first()["top"]
+
+
+def refresh_from_csv(wh: Warehouse, now: dt.datetime) -> DataFrame:
+    """The monthly cycle from landed raw CSV files to the report: stage, load, recalculate, sync, classify.
+
+    Each step commits what it did, and each finds out by itself what is left to do. So a cycle that died is simply
+    run again: files already loaded are left out, a load that died left nothing but its open log rows. Facts are
+    stored clustered by group and month. Returns the report, one row per fact with a known month and group.
+    """
+    lines = wh.publish("cpi_csv_lines", CSV.parse_csv_files(wh.csv_files))
+    load_exports(wh, lines, now)
+    with wh.transaction():
+        facts = wh.publish("cpi_facts", clustered(wh, CH.recalculate_changes(wh.facts)))
+        wh.publish("cpi_summary", SM.backfill(wh.summary, facts, now))
+    return R.monthly_summary(facts, wh.months, wh.groups)
+
+
 def purge_old_logs(wh: Warehouse, now: dt.datetime, months_kept: int = 6) -> DataFrame:
     """Drop log rows completed before ``now`` minus ``months_kept`` months that no fact refers to."""
     log = wh.load_log

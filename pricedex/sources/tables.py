@@ -146,6 +146,22 @@ DELIVERIES = T.StructType(
     ]
 )
 
+# Lines of the landed CSV files as the loader reads them.
+CSV_LINES = T.StructType([f for f in EXPORT_LINES.fields if f.name not in ("source_system", "exported_at")])
+
+# Months that newly rose above the alert threshold, for the notifier.
+NEW_ALERTS = T.StructType(
+    [
+        T.StructField("record_id", T.LongType()),
+        T.StructField("full_date", T.DateType()),
+        T.StructField("group_id", T.LongType()),
+        T.StructField("group_name", T.StringType()),
+        T.StructField("yoy_change", CHANGE_TYPE),
+        T.StructField("earlier_yoy", CHANGE_TYPE),
+        T.StructField("found_at", T.TimestampType()),
+    ]
+)
+
 # Tables that exist in a landed seed folder; the others start empty.
 LANDED = {"cpi_export_lines", "cpi_csv_files", "cpi_groups", "cpi_months", "cpi_facts", "cpi_summary",
           "cpi_load_log"}
@@ -163,6 +179,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "cpi_refresh_state": REFRESH_STATE,
     "cpi_quarantine": QUARANTINE,
     "cpi_deliveries": DELIVERIES,
+    "cpi_csv_lines": CSV_LINES,
+    "cpi_new_alerts": NEW_ALERTS,
 }
 
 

@@ -161,3 +161,29 @@ def parse_csv(text: str) -> list[list]:
 def _value(chars, quoted):
     s = "".join(chars)
     return None if (not quoted and s == "\\N") else s
+
+
+def published(lines: pd.DataFrame, groups: pd.DataFrame, read_line) -> dict:
+    """key -> value of the line published last. ``read_line(label, text)`` gives what the line adds to its (month, group)
+    key and its value, or None if it doesn't count."""
+    by_name = {fold(n): int(g) for g, n in zip(groups.group_id, groups.group_name) if none(n) is not None}
+    newest = {}
+    for r in lines.to_dict("records"):
+        label, text, group, month = (none(r[c]) for c in ("statistic_label", "value_text", "commodity_group", "month_year_text"))
+        found = None if label is None or text is None else read_line(fold(label), text)
+        if found is None or group is None or fold(group) not in by_name or month_of(month) is None:
+            continue
+        key = (month_of(month), by_name[fold(group)], *found[0])
+        at = (r["exported_at"], r["landed_at"], r["file_name"], r["line_no"])
+        if key not in newest or at > newest[key][0]:
+            newest[key] = (at, found[1])
+    return {key: value for key, (_, value) in newest.items()}
+
+
+def index_line(base_label):
+    """Reads lines of one index series for :func:`published`."""
+    def read_line(label, text):
+        if label != fold(base_label) or not is_numeric(text) or index_of(text)[1]:
+            return None
+        return (), index_of(text)[0]
+    return read_line
