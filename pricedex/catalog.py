@@ -2,7 +2,7 @@
 
 Read-only reports read ``<root>/<table>.parquet`` directly. Jobs that change tables work on a
 fresh warehouse under the session's ``spark.checkpoint.dir``: they start from the landed tables,
-publish new versions there and never write to ``root``. Parameters are the defaults the
+write what changes there and never write to ``root``. Parameters are the defaults the
 reporting pages use; the underlying functions in :mod:`pricedex.plans`, :mod:`pricedex.operators`
 and :mod:`pricedex.streaming` take any value.
 """

@@ -18,7 +18,7 @@ from pricedex import catalog
 
 PACKAGE = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "pricedex")
 STATEMENTS = sorted(glob.glob(os.path.join(PACKAGE, "**", "sql", "*.sql"), recursive=True))
-ORDERED = {"trend", "alerts_for_year", "inflation_alerts", "inflation_alerts_top", "headline_trend", "alerts_from_exports"}
+ORDERED = {"trend", "alerts_for_year", "headline_trend", "alerts_from_exports"}
 
 
 def _name(path: str) -> str:

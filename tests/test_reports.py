@@ -53,6 +53,12 @@ def test_reports(spark, folder):
     assert Counter(year) == Counter((name, m["full_date"], y) for m, name, y in high if m["year"] == 2022)
     assert [a[2] for a in year] == sorted((a[2] for a in year), reverse=True)
 
+    ranked = sorted(high, key=lambda h: (-h[2], h[1] is not None, h[1] or "", h[0]["full_date"]))
+    assert got("inflation_alerts_top") == [(i, m["full_date"], name, y) for i, (m, name, y) in enumerate(ranked[:10], 1)]
+    assert Counter(got("star_join")) == Counter(
+        (f["record_id"], *[m[c] for c in ("full_date", "year", "quarter", "month_num", "month_name")],
+         *[g[c] for c in ("group_id", "group_name", "group_category")], *[f[c] for c in ("index_value", "mom_change", "yoy_change")]) for f, m, g in rows)
+
     trend = got("trend")
     first, last = dt.date(2020, 1, 1), dt.date(2024, 12, 31)
     assert Counter(trend) == Counter(
