@@ -38,7 +38,7 @@ from pricedex.llm.words import SPACED, mix, ngrams, slices, word_hashes
 SHINGLE_WORDS, PERCENT = 5, 80
 #: Documents in one index.
 INDEX_ROWS = 500
-#: Keys of 8 bytes that are sent to every executor; more are joined by a shuffle.
+#: Rows of a few numbers each that are sent to every executor; more are joined by a shuffle.
 BROADCAST_KEYS = 2_000_000
 
 _STEP = 1.5  # ratio of neighbouring size classes
@@ -262,8 +262,9 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, pe
 
     def searched(asked: DataFrame, indexed: DataFrame) -> DataFrame:
         """Links of the rows (group, salt, set_id) of ``asked`` with those of ``indexed`` in the same group and salt."""
-        both = asked.withColumn("query", F.lit(True)).unionByName(indexed.withColumn("query", F.lit(False)))
-        full = both.join(sets, "set_id").select(F.xxhash64("group", "salt").alias("group"), "query", "set_id", "elements")
+        both = stage(asked.withColumn("query", F.lit(True)).unionByName(indexed.withColumn("query", F.lit(False))), "wanted").frame
+        both = F.broadcast(both) if both.count() <= BROADCAST_KEYS else both  # leaves the sets, which are large, where they are
+        full = sets.join(both, "set_id").select(F.xxhash64("group", "salt").alias("group"), "query", "set_id", "elements")
         return full.repartition(shuffle_partitions(spark), "group").sortWithinPartitions("group", "query").mapInArrow(
             _search_groups(percent), "a long, b long")
 
@@ -284,7 +285,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, pe
     apart = stage(apart.join(star, "centre").withColumnRenamed("centre", "group"), "apart").frame
     indexed = apart.select("group", F.pmod(F.xxhash64("set_id"), F.col("pieces")).alias("salt"), "set_id")
     asked = apart.where("part <> largest").select("group", F.explode(F.expr("sequence(0L, pieces - 1)")).alias("salt"), "set_id")
-    label = components(links.unionByName(searched(asked, indexed)))
+    label = components(links.unionByName(stage(searched(asked, indexed), "rest-links").frame))
 
     joined = rows.join(label, rows.set_id == label.node, "left").withColumn("group", F.coalesce("component", "set_id"))
     best = joined.where("group is not null").groupBy("group").agg(F.min(F.struct(F.col("id").isNull().alias("last"), "id", "version")).alias("first"))
