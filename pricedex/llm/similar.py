@@ -210,6 +210,11 @@ def components(links: DataFrame) -> DataFrame:
             return now
 
 
+def _small(rows: DataFrame) -> DataFrame:
+    """A staged table of a few numbers per row, marked for broadcast while it is small, so that what it is joined to stays in place."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_KEYS else rows
+
+
 def find_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS,
                  percent: int = PERCENT) -> DataFrame:
     """One row per document: ``id``, ``version`` (a hash of the text), ``size`` of its set, and the group's smallest
@@ -238,8 +243,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, pe
 
     # Nearly all keys belong to one document: only those counted twice are worth their documents' ids.
     keyed = sketches.frame.where("set_id is not null").select("set_id", "common", F.explode("keys").alias("key"))
-    shared = stage(keyed.groupBy("key").count().where("count > 1"), "shared-keys").frame
-    shared = F.broadcast(shared) if shared.count() <= BROADCAST_KEYS else shared
+    shared = _small(stage(keyed.groupBy("key").count().where("count > 1"), "shared-keys").frame)
     # A set has as many keys as bands, so its window is no larger than the text it comes from.
     own = Window.partitionBy("set_id")
     rare = keyed.join(shared, "key").dropDuplicates(["set_id", "key"]).select(
@@ -256,14 +260,13 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, pe
     # Only documents that share a key are read again, one for each different set.
     chosen = rows.join(member.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(
         F.min(F.struct(F.col("id").isNull().alias("last"), "id", "version")).alias("one")).select(F.col("one.id").alias("id"), F.col("one.version").alias("version"))
-    chosen = stage(chosen.distinct(), "chosen").frame
+    chosen = _small(stage(chosen.distinct(), "chosen").frame)
     again = slim.join(chosen, slim.id.eqNullSafe(chosen.id) & (slim.version == chosen.version), "left_semi").select("text")
     sets = stage(again.mapInArrow(_load_sets(shingle_words), "set_id long, elements binary").dropDuplicates(["set_id"]), "sets").frame
 
     def searched(asked: DataFrame, indexed: DataFrame) -> DataFrame:
         """Links of the rows (group, salt, set_id) of ``asked`` with those of ``indexed`` in the same group and salt."""
-        both = stage(asked.withColumn("query", F.lit(True)).unionByName(indexed.withColumn("query", F.lit(False))), "wanted").frame
-        both = F.broadcast(both) if both.count() <= BROADCAST_KEYS else both  # leaves the sets, which are large, where they are
+        both = _small(stage(asked.withColumn("query", F.lit(True)).unionByName(indexed.withColumn("query", F.lit(False))), "wanted").frame)
         full = sets.join(both, "set_id").select(F.xxhash64("group", "salt").alias("group"), "query", "set_id", "elements")
         return full.repartition(shuffle_partitions(spark), "group").sortWithinPartitions("group", "query").mapInArrow(
             _search_groups(percent), "a long, b long")
@@ -299,7 +302,7 @@ def drop_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                  percent: int = PERCENT) -> DataFrame:
     """``docs`` with one document left of each group, the one with the smallest id; columns as they were."""
     found = find_similar(docs, id_col, text_col, shingle_words, percent)
-    gone = stage(found.where("not (id <=> first_id and version <=> first_version)").select(
-        F.col("id").alias("_gone_id"), F.col("version").alias("_gone_version")).distinct(), "near-copies").frame
+    gone = _small(stage(found.where("not (id <=> first_id and version <=> first_version)").select(
+        F.col("id").alias("_gone_id"), F.col("version").alias("_gone_version")).distinct(), "near-copies").frame)
     same = docs[id_col].eqNullSafe(gone["_gone_id"]) & (F.xxhash64(docs[text_col]) == gone["_gone_version"])
     return docs.join(gone, same, "left_anti")
