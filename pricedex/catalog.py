@@ -19,11 +19,14 @@ from pyspark.sql import functions as F
 from pricedex.functions import scalars as S
 from pricedex.operators import changes as CH
 from pricedex.operators import exports as X
+from pricedex.operators import history as H
 from pricedex.operators import loading as L
 from pricedex.operators import quality as Q
+from pricedex.operators import seasonal as SA
 from pricedex.operators import summary as SM
 from pricedex.plans import dashboard as D
 from pricedex.plans import maintenance as M
+from pricedex.plans import publishing as P
 from pricedex.plans import reports as R
 from pricedex.sources import csv_exports as CSV
 from pricedex.sources import tables as T
@@ -164,6 +167,16 @@ def published_change_check(spark: SparkSession, root: str) -> DataFrame:
     return CH.published_change_check(wh.facts, wh.months, X.published_changes(wh.export_lines, wh.groups, wh.months))
 
 
+def published_versions(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return H.published_versions(wh.export_lines, wh.groups)
+
+
+def fact_provenance(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return H.fact_provenance(wh.facts, wh.export_lines, wh.groups, wh.months)
+
+
 # CSV files -----------------------------------------------------------------------------------
 
 def csv_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -206,6 +219,10 @@ def new_inflation_alerts(spark: SparkSession, root: str) -> DataFrame:
     return M.new_alerts(_work(spark, root, "alerts"), NOW)
 
 
+def publish_report(spark: SparkSession, root: str) -> DataFrame:
+    return P.publish_report(_work(spark, root, "report"), NOW, *PERIOD)
+
+
 def withdraw_load(spark: SparkSession, root: str) -> DataFrame:
     """Take back the last successful load."""
     wh = _work(spark, root, "withdraw")
@@ -247,6 +264,11 @@ def calendar_changes(spark: SparkSession, root: str) -> DataFrame:
     return CH.calendar_changes(wh.facts, wh.months)
 
 
+def seasonally_adjusted_index(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return SA.seasonally_adjusted_index(wh.facts, wh.months)
+
+
 # Checks --------------------------------------------------------------------------------------
 
 def check_non_negative(spark: SparkSession, root: str) -> DataFrame:
@@ -376,6 +398,10 @@ def alert_distribution(spark: SparkSession, root: str) -> DataFrame:
     return D.alert_distribution(*_fmg(spark, root))
 
 
+def high_inflation_periods(spark: SparkSession, root: str) -> DataFrame:
+    return D.high_inflation_periods(*_fmg(spark, root))
+
+
 def load_history(spark: SparkSession, root: str) -> DataFrame:
     return D.load_history(_wh(spark, root).load_log)
 
@@ -429,5 +455,5 @@ def reference_sql() -> dict[str, str]:
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "annotations", "dt", "glob", "os", "DataFrame", "SparkSession", "F", "S", "CH", "X", "L", "Q", "SM", "D", "M", "R",
+    "annotations", "dt", "glob", "os", "DataFrame", "SparkSession", "F", "S", "CH", "X", "H", "L", "Q", "SA", "SM", "D", "M", "P", "R",
     "CSV", "Warehouse", "new_work_root", "ST", "T"}]

@@ -109,6 +109,28 @@ def alert_distribution(facts: DataFrame, months: DataFrame, groups: DataFrame,
     )
 
 
+def high_inflation_periods(facts: DataFrame, months: DataFrame, groups: DataFrame,
+                           threshold: float = S.ALERT_THRESHOLD) -> DataFrame:
+    """Each group's unbroken runs of calendar months above the threshold, with their peak and the earliest month holding it.
+
+    Months in alert that follow each other share the difference between their month number and their position among the
+    group's alerts. A run is ``ongoing`` if the group has no known change after it.
+    """
+    known = star_join(facts, months, groups).filter(F.col("yoy_change").isNotNull())
+    monthly = known.groupBy("group_id", "group_name", "full_date").agg(F.max("yoy_change").alias("yoy_change"))
+    group = Window.partitionBy("group_id")
+    alerts = monthly.withColumn("_latest", F.max("full_date").over(group)).filter(F.col("yoy_change") > F.lit(threshold))
+    runs = alerts.withColumn("_run", S.month_index("full_date") - F.row_number().over(group.orderBy("full_date")))
+    return runs.groupBy("group_id", "group_name", "_run").agg(
+        F.min("full_date").alias("first_month"),
+        F.max("full_date").alias("last_month"),
+        F.count(F.lit(1)).alias("n_months"),
+        F.max("yoy_change").alias("peak_yoy"),
+        F.min_by("full_date", F.struct(-F.col("yoy_change"), F.col("full_date"))).alias("peak_month"),
+        (F.max("full_date") == F.max("_latest")).alias("ongoing"),
+    ).drop("_run")
+
+
 def load_history(log: DataFrame) -> DataFrame:
     """Each load run with its duration and the running total of inserted rows.
 

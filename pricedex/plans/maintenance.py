@@ -127,7 +127,7 @@ def sync_summary(wh: Warehouse, now: dt.datetime) -> DataFrame:
     return wh.publish("cpi_summary", SM.sync_batch(wh.summary, wh.facts, wh.load_log, now))
 
 
-def _renew(wh: Warehouse, facts: DataFrame, now: dt.datetime) -> DataFrame:
+def renew_facts(wh: Warehouse, facts: DataFrame, now: dt.datetime) -> DataFrame:
     """Replace the facts by ``facts`` with recalculated changes, bring them all into the summary, and return them."""
     with wh.transaction():
         stored = wh.publish("cpi_facts", CH.recalculate_changes(facts), sort_within=["group_id", "date_id"])
@@ -151,7 +151,7 @@ def apply_revisions(wh: Warehouse, lines: DataFrame, now: dt.datetime) -> DataFr
         ~F.col("index_value").eqNullSafe(F.col("new_index"))).select("record_id", F.col("index_value").alias("old_index"), "new_index").checkpoint(eager=True)
     corrected = facts.join(revised.select("record_id", "new_index"), "record_id", "left").withColumn("index_value", F.coalesce("new_index", "index_value"))
     with wh.transaction():
-        stored = _renew(wh, corrected, now)
+        stored = renew_facts(wh, corrected, now)
         result = wh.spark.createDataFrame([(log_id, "SUCCESS", 0, revised.count())], "log_id long, status string, rows_inserted long, rows_updated long")
         close_log(wh, opened, result, "INCREMENTAL", now, begun)
     return stored.join(revised, "record_id").select("record_id", "date_id", "group_id", "old_index", "new_index", "mom_change", "yoy_change")
@@ -191,7 +191,7 @@ def withdraw_load(wh: Warehouse, log_id: int | None, now: dt.datetime) -> DataFr
     gone = removed.select(*SM.KEY).distinct().join(remaining.select(*SM.KEY), SM.KEY, "left_anti")
     with wh.transaction():
         wh.publish("cpi_summary", wh.summary.join(gone, SM.KEY, "left_anti"))
-        stored = _renew(wh, remaining, now)
+        stored = renew_facts(wh, remaining, now)
         wh.publish("cpi_load_log", log.withColumns({
             "status": F.when(closing, F.lit(L.FAILED)).otherwise(F.col("status")),
             "completed_at": F.when(closing, F.lit(now)).otherwise(F.col("completed_at"))}))

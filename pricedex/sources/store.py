@@ -130,21 +130,36 @@ class Warehouse:
         finally:
             self._open = None
 
-    def folders(self, name: str) -> list[str]:
+    def _state(self) -> dict[str, list[str]]:
+        return self._open if self._open is not None else self._committed(self._last_commit())
+
+    def folders(self, name: str, state: dict[str, list[str]] | None = None) -> list[str]:
         """Paths of the Parquet folders (or the seed table) that make up a table."""
-        state = self._open if self._open is not None else self._committed(self._last_commit())
+        state = self._state() if state is None else state
         if name in state:
             return state[name]
         return [T.table_path(self.seed, name)] if name in T.LANDED and name not in self.start_empty else []
 
     def table(self, name: str) -> DataFrame:
-        paths = self.folders(name)
-        return self.spark.read.schema(T.SCHEMAS[name]).parquet(*paths) if paths else T.empty_table(self.spark, name)
+        return self._read(name, self.folders(name))
+
+    def tables(self, names: list[str]) -> dict[str, DataFrame]:
+        """Several tables as one and the same commit left them. Those without a declared schema are missing until they are written."""
+        state = self._state()
+        found = {name: self.folders(name, state) for name in names}
+        return {name: self._read(name, paths) for name, paths in found.items() if paths or name in T.SCHEMAS}
+
+    def _read(self, name: str, paths: list[str]) -> DataFrame:
+        if not paths:
+            return T.empty_table(self.spark, name)
+        reader = self.spark.read.schema(T.SCHEMAS[name]) if name in T.SCHEMAS else self.spark.read
+        return reader.parquet(*paths)
 
     def _write(self, name: str, df: DataFrame, sort_within: list[str] | None) -> str:
-        """Write rows to a new folder of the table, which nothing names yet."""
+        """Write rows to a new folder of the table, which nothing names yet. Tables without a declared schema, such as
+        report datasets, keep the columns of ``df``."""
         path = f"{self.root}/{name}/{uuid.uuid4().hex}"
-        out = df.select([df[f.name].cast(f.dataType).alias(f.name) for f in T.SCHEMAS[name].fields])
+        out = df.select([df[f.name].cast(f.dataType).alias(f.name) for f in T.SCHEMAS[name].fields]) if name in T.SCHEMAS else df
         if sort_within:
             out = out.sortWithinPartitions(*sort_within)
         out.write.mode("errorifexists").parquet(path)
