@@ -2,7 +2,8 @@
 
 Both forms are window functions partitioned by group. The fact table holds one row per
 (month, group), so a group's partition is bounded by the calendar (a few hundred months)
-however many groups and loads the warehouse accumulates; the shuffle is on group_id only.
+however many groups and loads the warehouse accumulates. Rows without a group or month, of which there may be any number,
+take no part in the windows: each gets a partition of its own.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ def recalculate_changes(facts: DataFrame) -> DataFrame:
     Rows without a group or a month take NULL changes and are not counted as rows.
     """
     keyed = F.col("group_id").isNotNull() & F.col("date_id").isNotNull()
-    w = Window.partitionBy("group_id", keyed.alias("_keyed")).orderBy("date_id", "record_id")
+    w = Window.partitionBy("group_id", F.when(~keyed, F.col("record_id"))).orderBy("date_id", "record_id")
     # Unkeyed rows get no current value, hence NULL changes. Guarding the input rather than
     # the result keeps the generated code small enough for the JIT compiler.
     current = F.when(keyed, F.col("index_value"))
@@ -45,14 +46,14 @@ def calendar_changes(facts: DataFrame, months: DataFrame) -> DataFrame:
     """
     dated = facts.join(F.broadcast(months.select("date_id", "full_date")), "date_id", "left")
     dated = dated.withColumn("_m", S.month_index("full_date"))
-    w = Window.partitionBy("group_id").orderBy("_m")
+    ok = F.col("full_date").isNotNull() & F.col("group_id").isNotNull()
+    w = Window.partitionBy("group_id", F.when(~ok, F.col("record_id"))).orderBy("_m")
     dated = dated.withColumns(
         {
             "_at1": F.max("index_value").over(w.rangeBetween(-1, -1)),
             "_at12": F.max("index_value").over(w.rangeBetween(-12, -12)),
         }
     )
-    ok = F.col("full_date").isNotNull() & F.col("group_id").isNotNull()
     current = F.when(ok, F.col("index_value"))
     return dated.select(
         "record_id",

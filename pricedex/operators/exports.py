@@ -85,18 +85,30 @@ def attach_date_id(lines: DataFrame, months: DataFrame) -> DataFrame:
     return lines.join(F.broadcast(dim), "full_date", "inner")
 
 
-def latest_values(lines: DataFrame, source: DataFrame, keys: list[str], value: str = "index_value") -> DataFrame:
-    """Per key, the value of the line published last: by exported_at, then landed_at, file_name and line_no. ``source`` is
-    the table that ``lines`` were chosen from.
+#: Bits of a line number in the single number that tells a line's place.
+LINE_BITS = 32
+
+
+def export_order(source: DataFrame, by: list[str]) -> DataFrame:
+    """The exports of ``source`` numbered in the order of the columns ``by``, which tell them apart: ``by`` and ``_order``."""
+    return number_rows(source.select(*by).distinct(), [F.col(c) for c in by], "_order")
+
+
+def placed(lines: DataFrame, order: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of the lines and ``_at``, a number that follows ``order`` (see :func:`export_order`) and the line number.
 
-    The order of deliveries is worked out once per delivery, so lines are compared by a single number each and
-    the aggregation stays a hash aggregation, with one row per key and task shuffled.
+    Comparing lines by one number instead of several texts keeps an aggregation over them a hash aggregation.
     """
-    published = ["exported_at", "landed_at", "file_name"]
-    order = number_rows(source.select(*published).distinct(), [F.col(c) for c in published], "_order")
-    ranked = lookup_join(lines.select(*published, "line_no", value, *keys), order, published, salt_by=["line_no"])
-    newest = ranked.withColumn("_at", F.shiftleft("_order", 32) + F.col("line_no"))
-    return newest.groupBy(*keys).agg(F.max_by(value, "_at").alias(value))
+    by = [c for c in order.columns if c != "_order"]
+    ranked = lookup_join(lines.select(*by, "line_no", *columns), order, by, salt_by=["line_no"])
+    return ranked.select(*columns, (F.shiftleft("_order", LINE_BITS) + F.col("line_no")).alias("_at"))
+
+
+def latest_values(lines: DataFrame, source: DataFrame, keys: list[str], value: str = "index_value") -> DataFrame:
+    """Per key, the value of the line published last: by exported_at, then landed_at, file_name and line_no. ``source`` is
+    the table that ``lines`` were chosen from."""
+    order = export_order(source, ["exported_at", "landed_at", "file_name"])
+    return placed(lines, order, [value, *keys]).groupBy(*keys).agg(F.max_by(value, "_at").alias(value))
 
 
 def other_base_values(lines: DataFrame, groups: DataFrame) -> DataFrame:
@@ -143,13 +155,16 @@ def resolve_keys(lines: DataFrame, groups: DataFrame, months: DataFrame) -> Data
 
 
 def new_rows(lines: DataFrame, groups: DataFrame, months: DataFrame, facts: DataFrame) -> DataFrame:
-    """Resolved (month, group) keys the fact table does not hold yet, with line and value counts."""
+    """Resolved (month, group) keys the fact table does not hold yet, with line and value counts.
+
+    Lines are counted per key and value first, so the facts meet a few rows per key, however many exports repeat it.
+    """
     held = facts.select("date_id", "group_id").filter(
         F.col("date_id").isNotNull() & F.col("group_id").isNotNull()
     )
-    resolved = resolve_keys(lines, groups, months).join(held, ["date_id", "group_id"], "left_anti")
-    return resolved.groupBy("date_id", "group_id").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.count_distinct("index_value").alias("n_values")
+    values = resolve_keys(lines, groups, months).groupBy("date_id", "group_id", "index_value").agg(F.count(F.lit(1)).alias("_n"))
+    return values.join(held, ["date_id", "group_id"], "left_anti").groupBy("date_id", "group_id").agg(
+        F.sum("_n").alias("n_lines"), F.count("index_value").alias("n_values")
     )
 
 

@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from pricedex.operators import exports as X
 from pricedex.operators.joins import lookup_join
-from pricedex.operators.numbering import number_rows
-
-#: Bits of a line number in the single number that orders lines by arrival.
-LINE_BITS = 32
 
 
 def published_versions(lines: DataFrame, groups: DataFrame) -> DataFrame:
@@ -33,18 +29,17 @@ def fact_provenance(facts: DataFrame, lines: DataFrame, groups: DataFrame, month
     """One row per fact with the line that first delivered its value: record_id, batch_id, status, file_name, line_no, landed_at.
 
     ``status`` is ``traced``, ``differs`` if the exports only hold other values for the fact's month and group, or ``unpublished``
-    if they hold none, as for facts without a month or group. Deliveries are numbered by arrival first, so lines are
-    compared by a single number and the facts meet one row per month, group and value, however many exports repeat it.
+    if they hold none, as for facts without a month or group. The facts meet one row per month, group and value, however many
+    exports repeat it.
     """
-    key, arrival = ["date_id", "group_id"], ["landed_at", "file_name"]
-    order = number_rows(lines.select(*arrival).distinct(), [F.col(c) for c in arrival], "_delivery")
+    key = ["date_id", "group_id"]
+    order = X.export_order(lines, ["landed_at", "file_name"])
     valid = X.attach_date_id(X.loadable_lines(lines, groups).filter(~F.col("overflow")), months)
-    placed = lookup_join(valid.select(*arrival, "line_no", *key, "index_value"), order, arrival, salt_by=["line_no"])
-    first = placed.groupBy(*key, "index_value").agg(F.min(F.shiftleft("_delivery", LINE_BITS) + F.col("line_no")).alias("_at")).checkpoint(eager=True)
+    first = X.placed(valid, order, [*key, "index_value"]).groupBy(*key, "index_value").agg(F.min("_at").alias("_at")).checkpoint(eager=True)
     known = first.select(*key).distinct().withColumn("_known", F.lit(True))
     traced = facts.select("record_id", "batch_id", *key, "index_value").join(first, [*key, "index_value"], "left").join(known, key, "left")
     status = F.when(F.col("_at").isNotNull(), "traced").when(F.col("_known"), "differs").otherwise("unpublished")
-    found = traced.select("record_id", "batch_id", status.alias("status"), F.shiftright("_at", LINE_BITS).alias("_delivery"),
-                          F.col("_at").bitwiseAND((1 << LINE_BITS) - 1).alias("line_no"))
-    return lookup_join(found, order, ["_delivery"], salt_by=["record_id"], how="left").select(
+    found = traced.select("record_id", "batch_id", status.alias("status"), F.shiftright("_at", X.LINE_BITS).alias("_order"),
+                          F.col("_at").bitwiseAND((1 << X.LINE_BITS) - 1).alias("line_no"))
+    return lookup_join(found, order, ["_order"], salt_by=["record_id"], how="left").select(
         "record_id", "batch_id", "status", "file_name", "line_no", "landed_at")

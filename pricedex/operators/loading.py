@@ -174,8 +174,12 @@ def batch_failure_causes(lines: DataFrame, groups: DataFrame, months: DataFrame,
 
 
 def ignored_revisions(lines: DataFrame, groups: DataFrame, months: DataFrame, facts: DataFrame) -> DataFrame:
-    """Facts whose stored value differs from a value the exports carry for the same key."""
-    resolved = X.resolve_keys(lines, groups, months)
+    """Facts whose stored value differs from a value the exports carry for the same key.
+
+    Lines are counted per key and value before they meet the facts.
+    """
+    resolved = X.resolve_keys(lines, groups, months).groupBy("date_id", "group_id", "index_value").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("landed_at").alias("landed_at"))
     stored = facts.filter(F.col("index_value").isNotNull()).select(
         "date_id", "group_id", F.col("index_value").alias("stored_index")
     )
@@ -183,15 +187,14 @@ def ignored_revisions(lines: DataFrame, groups: DataFrame, months: DataFrame, fa
         F.col("index_value") != F.col("stored_index")
     )
     return revised.groupBy("date_id", "group_id", "stored_index", F.col("index_value").alias("export_index")).agg(
-        F.count(F.lit(1)).alias("n_lines"), F.min("landed_at").alias("first_landed_at")
+        F.sum("_n").alias("n_lines"), F.min("landed_at").alias("first_landed_at")
     ).select("date_id", "group_id", "stored_index", "export_index", "n_lines", "first_landed_at")
 
 
 def first_export_values(lines: DataFrame, groups: DataFrame) -> DataFrame:
     """Per (month, group) of the loadable lines, the value of the earliest line by arrival, file, line."""
-    loadable = X.loadable_lines(lines, groups)
-    first = F.min_by("index_value", F.struct("landed_at", "file_name", "line_no"))
-    return loadable.groupBy(*KEY).agg(first.alias("index_value"))
+    order = X.export_order(lines, ["landed_at", "file_name"])
+    return X.placed(X.loadable_lines(lines, groups), order, [*KEY, "index_value"]).groupBy(*KEY).agg(F.min_by("index_value", "_at").alias("index_value"))
 
 
 def alerts_from_exports(lines: DataFrame, groups: DataFrame, year: int,

@@ -155,36 +155,21 @@ def data_quality(facts: DataFrame, summary: DataFrame, months: DataFrame, groups
                  log: DataFrame) -> DataFrame:
     """One violation count per warehouse check."""
     refs = references(facts, summary, months, groups, log).filter(F.col("table_name") == "cpi_facts")
-    orphan = refs.groupBy("column_name").agg(F.sum("n_rows").alias("n"))
+    orphans = refs.replace({"date_id": "orphan_dates", "group_id": "orphan_groups", "batch_id": "orphan_batches"}, subset=["column_name"])
     dup = (
         facts.filter(F.col("date_id").isNotNull() & F.col("group_id").isNotNull())
         .groupBy("date_id", "group_id").count().filter(F.col("count") >= 2)
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    measures = facts.agg(
-        F.count_if(F.col("index_value").isNull()).alias("null_index"),
-        F.count_if(F.col("index_value") < 0).alias("negative_index"),
-    )
+    measures = _rules(facts, [("null_index", F.col("index_value").isNull()), ("negative_index", F.col("index_value") < 0)])
     gaps = missing_months(facts, months).agg(F.count(F.lit(1)).alias("n"))
-    drift = SM.drift(facts, summary).groupBy("kind").agg(F.count(F.lit(1)).alias("n"))
-
-    def orphan_count(col: str, name: str) -> DataFrame:
-        return orphan.filter(F.col("column_name") == col).select(F.lit(name).alias("check_name"), "n")
-
-    def drift_count(kind: str) -> DataFrame:
-        return drift.filter(F.col("kind") == kind).select(F.lit(f"summary_{kind}").alias("check_name"), "n")
-
+    drift = SM.drift(facts, summary).groupBy(F.concat(F.lit("summary_"), "kind").alias("check_name")).agg(F.count(F.lit(1)).alias("n"))
     parts = [
         dup.select(F.lit("duplicate_fact_keys").alias("check_name"), "n"),
-        orphan_count("date_id", "orphan_dates"),
-        orphan_count("group_id", "orphan_groups"),
-        orphan_count("batch_id", "orphan_batches"),
-        measures.select(F.lit("null_index").alias("check_name"), F.col("null_index").alias("n")),
-        measures.select(F.lit("negative_index").alias("check_name"), F.col("negative_index").alias("n")),
+        orphans.groupBy(F.col("column_name").alias("check_name")).agg(F.sum("n_rows").alias("n")),
+        measures.select(F.col("rule_name").alias("check_name"), F.col("n_violations").alias("n")),
         gaps.select(F.lit("missing_months").alias("check_name"), "n"),
-        drift_count("missing"),
-        drift_count("extra"),
-        drift_count("mismatch"),
+        drift,
     ]
     found = _union(parts)
     all_checks = facts.sparkSession.createDataFrame([(n,) for n in CHECKS], "check_name string")

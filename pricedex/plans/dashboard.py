@@ -146,19 +146,30 @@ def load_history(log: DataFrame) -> DataFrame:
 
 
 def time_intelligence(facts: DataFrame, months: DataFrame) -> DataFrame:
-    """Index a calendar year earlier and year-to-date mean index per group and month."""
+    """Index a calendar year earlier and year-to-date mean index per group and month.
+
+    Facts without a group count together as one. There may be any number of them, so they are summed up per month
+    before the windows, and the months' measures are broadcast back to them.
+    """
     dated = facts.join(F.broadcast(months.select("date_id", "full_date", "year")), "date_id").withColumn(
         "_m", S.month_index("full_date")
     )
     last_year = Window.partitionBy("group_id").orderBy("_m").rangeBetween(-12, -12)
     ytd = Window.partitionBy("group_id", "year").orderBy("_m").rangeBetween(Window.unboundedPreceding, 0)
-    windowed = dated.select(
-        "group_id", "full_date", "index_value",
-        F.max("index_value").over(last_year).alias("index_last_year"),
-        F.sum(S.hundredths("index_value")).over(ytd).alias("_ytd_sum"),
-        F.count("index_value").over(ytd).alias("_ytd_n"),
-    )
-    return windowed.select(
+
+    def measured(rows: DataFrame) -> DataFrame:
+        """``rows`` hold the greatest index, the sum of all in hundredths and their number."""
+        return rows.withColumns({
+            "index_last_year": F.max("_top").over(last_year), "_ytd_sum": F.sum("_sum").over(ytd), "_ytd_n": F.sum("_n").over(ytd)})
+
+    top, total, n = F.max("index_value"), F.sum(S.hundredths("index_value")), F.count("index_value")
+    loose = dated.filter(F.col("group_id").isNull())
+    by_month = measured(loose.groupBy("group_id", "year", "full_date", "_m").agg(top.alias("_top"), total.alias("_sum"), n.alias("_n")))
+    columns = ["group_id", "full_date", "index_value", "index_last_year", "_ytd_sum", "_ytd_n"]
+    grouped = measured(dated.filter(F.col("group_id").isNotNull()).withColumns({
+        "_top": F.col("index_value"), "_sum": S.hundredths("index_value"), "_n": F.col("index_value").isNotNull().cast("long")}))
+    rest = loose.join(F.broadcast(by_month.select("full_date", *columns[3:])), "full_date")
+    return grouped.select(columns).unionByName(rest.select(columns)).select(
         "group_id", "full_date", "index_value", "index_last_year",
         S.rounded_mean_from("_ytd_sum", "_ytd_n", "decimal(10,2)").alias("ytd_mean_index"),
     )
