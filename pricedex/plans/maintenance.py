@@ -107,7 +107,7 @@ def load_exports(wh: Warehouse, lines: DataFrame, now: dt.datetime, load_type: s
         months = wh.publish("cpi_months", X.date_dim_extend(months, lines))
         # Facts, log and ledger only gain rows, so only the new rows are written.
         added = wh.append("cpi_facts", L.fact_rows(inserts, months, log0, base, now), sort_within=["group_id", "date_id"])
-        wh.publish("cpi_summary", SM.upsert(wh.summary, wh.spark.read.parquet(added), now))
+        upsert_summary(wh, wh.spark.read.parquet(added), now)
         closed = runs.filter(F.col("status") != L.FAILED) if stop_at_failure else runs
         wh.append("cpi_deliveries", closed.join(extents, X.DELIVERY))
         close_log(wh, opened, runs.select(F.col("batch_id").alias("log_id"), "status", "rows_inserted", F.lit(0).alias("rows_updated")), load_type, now, begun)
@@ -119,6 +119,11 @@ def recalculate(wh: Warehouse) -> DataFrame:
     return wh.publish("cpi_facts", CH.recalculate_changes(wh.facts), sort_within=["group_id", "date_id"])
 
 
+def upsert_summary(wh: Warehouse, incoming: DataFrame, now: dt.datetime) -> None:
+    """Upsert fact rows into the summary, rewriting only the parts of it that hold their groups."""
+    wh.rewrite_parts("cpi_summary", "group_id", lambda rows: SM.upsert(rows, incoming, now), touched=incoming)
+
+
 def refresh_summary(wh: Warehouse, now: dt.datetime) -> DataFrame:
     return wh.publish("cpi_summary", SM.backfill(wh.summary, wh.facts, now))
 
@@ -299,7 +304,7 @@ def append_facts(wh: Warehouse, rows: DataFrame, now: dt.datetime) -> DataFrame:
         ).checkpoint(eager=True)
         with wh.transaction():
             wh.append("cpi_facts", new.select(*FACT_COLUMNS), sort_within=["group_id", "date_id"])
-            wh.publish("cpi_summary", SM.upsert(wh.summary, new, now))
+            upsert_summary(wh, new, now)
     return judged.select("date_id", "group_id", "index_value", F.lit(accepted).alias("accepted"), "reason")
 
 

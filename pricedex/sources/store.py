@@ -5,6 +5,9 @@ take the newest one. Table data is written to new folders first and the commit f
 dies anywhere before leaves everything as it was: nothing names its folders. Folders never change once named, so a
 DataFrame read before a commit stays valid after it.
 
+A table may be stored by parts: each folder then holds the rows of some values of one column, and a change to a few of
+these values replaces only their folders (:meth:`Warehouse.rewrite_parts`).
+
 Tables that no commit names are read from the seed folder ``<seed>/<name>.parquet`` (the landed inputs).
 
 Work folders come from ``spark.checkpoint.dir``, the shared folder the cluster names for lineage
@@ -17,18 +20,28 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricedex.sources import tables as T
 
 _COMMIT = re.compile(r"^(\d+)\.json$")
 
-#: Folders of one table beyond which an append writes the table anew as a single folder.
+#: Appended folders of one table beyond which an append writes them anew as a single folder.
 MAX_FOLDERS = 64
 
+#: Parts of a table stored by parts; rows without a value of the column have one more to themselves.
+PARTS = 16
+_PART = re.compile(r"/part=(\d+)$")
+
+
+def _part_number(column: str) -> F.Column:
+    value = F.col(column)
+    return F.when(value.isNull(), PARTS).otherwise(F.pmod(F.xxhash64(value), F.lit(PARTS))).cast("int").alias("part")
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
@@ -155,14 +168,19 @@ class Warehouse:
         reader = self.spark.read.schema(T.SCHEMAS[name]) if name in T.SCHEMAS else self.spark.read
         return reader.parquet(*paths)
 
-    def _write(self, name: str, df: DataFrame, sort_within: list[str] | None) -> str:
+    def _write(self, name: str, df: DataFrame, sort_within: list[str] | None, part_by: str | None = None) -> str:
         """Write rows to a new folder of the table, which nothing names yet. Tables without a declared schema, such as
-        report datasets, keep the columns of ``df``."""
+        report datasets, keep the columns of ``df``. With ``part_by`` the folder has one subfolder per part."""
         path = f"{self.root}/{name}/{uuid.uuid4().hex}"
         out = df.select([df[f.name].cast(f.dataType).alias(f.name) for f in T.SCHEMAS[name].fields]) if name in T.SCHEMAS else df
+        if part_by:
+            # Rebalancing gives each part few files, and splits a part that is too large for one task.
+            out = out.withColumn("part", _part_number(part_by)).hint("rebalance", F.col("part"))
+            sort_within = ["part", *(sort_within or [])]
         if sort_within:
             out = out.sortWithinPartitions(*sort_within)
-        out.write.mode("errorifexists").parquet(path)
+        writer = out.write.mode("errorifexists")
+        (writer.partitionBy("part") if part_by else writer).parquet(path)
         return path
 
     def append(self, name: str, rows: DataFrame, sort_within: list[str] | None = None, instead_of: str | None = None) -> str:
@@ -170,8 +188,10 @@ class Warehouse:
         grow with the table. ``instead_of`` is a folder appended earlier that the new one replaces."""
         with self.transaction():
             kept = [f for f in self.folders(name) if f != instead_of]
-            if len(kept) >= MAX_FOLDERS:
-                kept = [self._write(name, self.spark.read.schema(T.SCHEMAS[name]).parquet(*kept), sort_within)]
+            loose = [f for f in kept if not _PART.search(f)]
+            if len(loose) >= MAX_FOLDERS:
+                merged = self._write(name, self._read(name, loose), sort_within)
+                kept = [*(f for f in kept if f not in loose), merged]
             added = self._write(name, rows, sort_within)
             self._open[name] = [*kept, added]
         return added
@@ -182,6 +202,30 @@ class Warehouse:
             self._open[name] = [self._write(name, df, sort_within)]
             return self.table(name)
 
+    def rewrite_parts(self, name: str, column: str, change: Callable[[DataFrame], DataFrame], touched: DataFrame | None = None,
+                      sort_within: list[str] | None = None) -> DataFrame | None:
+        """Apply ``change`` to some parts of a table and leave the folders of the others in place.
+
+        A part is rewritten if it gained rows since the table was last stored by parts of ``column``, or if ``touched`` has rows
+        of it. So the first call rewrites all. ``change`` gets every row of these parts, and must neither need nor yield
+        rows of other ones. Returns the rewritten rows, or None if there was no part to rewrite.
+        """
+        with self.transaction():
+            part_of = {f: int(m.group(1)) for f in self.folders(name) if (m := _PART.search(f))}
+            loose = [f for f in self.folders(name) if f not in part_of]
+            asked = self._read(name, loose).select(_part_number(column))
+            if touched is not None:
+                asked = asked.union(touched.select(_part_number(column)))
+            numbers = {r.part for r in asked.distinct().collect()}  # at most PARTS + 1
+            if not numbers:
+                return None
+            kept = [f for f, part in part_of.items() if part not in numbers]
+            old = [*loose, *(f for f in part_of if f not in kept)]
+            fs, path, _ = _fs(self.spark, self._write(name, change(self._read(name, old)), sort_within, column))
+            new = [f"{path}/{s.getPath().getName()}" for s in fs.listStatus(path) if s.isDirectory()]
+            self._open[name] = [*kept, *new]
+            return self._read(name, new)
+
     @property
     def export_lines(self) -> DataFrame:
         return self.table("cpi_export_lines")

@@ -127,9 +127,6 @@ STAGING_CHECKS = T.StructType(
     ]
 )
 
-# Progress of the continuous refresh: changes and summary are current for every batch up to here.
-REFRESH_STATE = T.StructType([T.StructField("recalculated_through", T.LongType())])
-
 # Which delivery each load batch ran, so that a replayed delivery is recognised, and its first and last line
 # number and how many it had, so that a part of it that lands later is not taken for a replay. Ledgers
 # written before the count was kept have a null there.
@@ -176,7 +173,6 @@ SCHEMAS: dict[str, T.StructType] = {
     "cpi_load_log": LOAD_LOG,
     "cpi_staging": STAGING,
     "cpi_staging_checks": STAGING_CHECKS,
-    "cpi_refresh_state": REFRESH_STATE,
     "cpi_quarantine": QUARANTINE,
     "cpi_deliveries": DELIVERIES,
     "cpi_csv_lines": CSV_LINES,

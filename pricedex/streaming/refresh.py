@@ -3,9 +3,8 @@
 Each micro-batch of new lines goes through the same all-or-nothing batch loader as the batch
 job (:func:`pricedex.plans.maintenance.load_exports`), which settles the deliveries of the
 micro-batch in arrival order against everything loaded before. Then changes are recalculated
-and the summary refreshed: every group on the first refresh, afterwards only the groups that
-received rows, so the summary equals the facts after each refresh. Facts and summary are still
-rewritten as a whole when a micro-batch loads something. No delivery is too late: the loader accepts
+and the summary refreshed, so the summary equals the facts after each refresh. Both tables are stored by parts
+of their groups. The first refresh rewrites all parts, later ones only those that received rows. No delivery is too late: the loader accepts
 any month whose key is still new, so no watermark drops lines.
 
 Restarts: Structured Streaming's checkpoint records which source files each micro-batch took,
@@ -37,31 +36,16 @@ class FailedDeliveries(RuntimeError):
 
 
 def _recalculate_touched(wh: Warehouse, now: dt.datetime) -> None:
-    """Bring changes and summary up to date with every loaded batch.
+    """Bring changes and summary up to date with every loaded batch, in one commit.
 
-    The first refresh recalculates every group and upserts every fact, since the landed changes
-    may be stale. After that a group's changes only move when its rows do, so each refresh
-    recalculates the groups holding facts of batches after the recorded state, and upserts only
-    their facts into the summary. Facts, summary and state change in one commit: a refresh that dies before it is
-    simply redone on the replayed micro-batch.
+    Facts are stored by parts of their groups once their changes are recalculated, and loads append to them outside the
+    parts. So the first refresh recalculates every group, whose landed changes may be stale, and later ones
+    only the parts that received rows. A refresh that dies before its commit is redone on the replayed micro-batch.
     """
-    state = wh.table("cpi_refresh_state").agg(F.max("recalculated_through").alias("_through")).first()
-    through = state["_through"]
-    top = wh.load_log.agg(F.max("log_id").alias("_top")).first()["_top"]
     with wh.transaction():
-        if through is None:
-            M.recalculate(wh)
-            M.refresh_summary(wh, now)
-        elif top is not None and top > through:
-            facts = wh.facts
-            touched = facts.filter(F.col("batch_id") > F.lit(through)).select("group_id").distinct()
-            redone = CH.recalculate_changes(facts.join(touched, "group_id", "left_semi"))
-            kept = facts.join(touched, "group_id", "left_anti").select(*CH.FACT_COLUMNS)
-            redone = redone.checkpoint(eager=True)
-            wh.publish("cpi_facts", kept.unionByName(redone), sort_within=["group_id", "date_id"])
-            wh.publish("cpi_summary", SM.upsert(wh.summary, redone.select(*SM.KEY, *SM.MEASURES), now))
-        if top is not None and (through is None or top > through):
-            wh.publish("cpi_refresh_state", wh.spark.createDataFrame([(int(top),)], T.REFRESH_STATE))
+        redone = wh.rewrite_parts("cpi_facts", "group_id", CH.recalculate_changes, sort_within=["group_id", "date_id"])
+        if redone is not None:
+            M.upsert_summary(wh, redone, now)
 
 
 def refresh_batch(wh: Warehouse, lines: DataFrame, now: dt.datetime, strict: bool = False) -> DataFrame | None:

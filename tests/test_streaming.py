@@ -13,6 +13,7 @@ import pytest
 import bruteforce as B
 from landed import data_dir
 
+from pricedex.operators import changes as CH
 from pricedex.plans import maintenance as M
 from pricedex.sources import tables as T
 from pricedex.sources.store import Warehouse
@@ -73,8 +74,6 @@ def test_restart_neither_skips_nor_reloads(spark):
 
     # Changes equal a full recalculation of the final facts, although later refreshes only
     # recalculated the groups that received rows.
-    from pricedex.operators import changes as CH
-
     full = CH.recalculate_changes(wh.facts).select("record_id", "mom_change", "yoy_change")
     assert full.exceptAll(wh.facts.select("record_id", "mom_change", "yoy_change")).count() == 0
 
@@ -123,6 +122,25 @@ def test_late_lines_from_the_middle_of_a_delivery(spark):
         M.load_exports(wh, lines, NOW)
 
 
+def test_small_delivery_leaves_other_parts_in_place(spark):
+    """Only the folders that hold a delivery's group are replaced, in facts and summary."""
+    wh = Warehouse(spark, data_dir("sf0.001"), os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "wh"))
+    lines = _made_up_lines(spark, [["1903 January"], ["1903 February"]])
+    first, second = lines.filter("file_name = 'made-up-1.csv'"), lines.filter("file_name = 'made-up-2.csv'")
+    ST.refresh_batch(wh, first, NOW)
+    before = {name: set(wh.folders(name)) for name in ("cpi_facts", "cpi_summary")}
+    rows = wh.facts.count()
+    ST.refresh_batch(wh, second, NOW)
+    for name, folders in before.items():
+        assert len(folders) > 2
+        assert len(folders - set(wh.folders(name))) == 1 and len(wh.folders(name)) == len(folders)
+    assert wh.facts.count() == rows + 1
+    facts = wh.facts.filter("date_id IS NOT NULL AND group_id IS NOT NULL").select("date_id", "group_id", "index_value", "mom_change", "yoy_change")
+    assert facts.exceptAll(wh.summary.select(*facts.columns)).isEmpty()
+    full = CH.recalculate_changes(wh.facts)
+    assert full.exceptAll(wh.facts.select(*full.columns)).isEmpty()
+
+
 def _made_up_lines(spark, deliveries):
     """Export lines made up for a test: per delivery, the months of its lines, all of one group."""
     rows = []
