@@ -68,15 +68,16 @@ def _document_prints(lengths: list[int]) -> Callable[[Iterator[pa.RecordBatch]],
 def _item_prints(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for item, text in zip(batch.column("item"), batch.column("text"), strict=True):
+            for row, text in enumerate(batch.column("text")):
                 words, first = word_hashes(*text_bytes(pa.array([text.as_py()], pa.string())), ALPHANUMERIC)
                 length = min(window, len(words))
                 if length:
                     prints = np.unique(fingerprints(words, first, length)[0]).view(np.int64)
                     n = len(prints)
+                    own = batch.select(["item", "item_version"]).take(pa.array([row] * n))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([item.as_py()] * n, batch.schema.field("item").type), pa.array([text.as_py()] * n, pa.string()),
-                         pa.array(prints), pa.array([length] * n, pa.int32())], ["item", "text", "print", "length"])
+                        [own.column("item"), own.column("item_version"), pa.array(prints), pa.array([length] * n, pa.int32())],
+                        ["item", "item_version", "print", "length"])
     return run
 
 
@@ -145,12 +146,16 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     version = F.xxhash64(text_col).alias("version")
     slim = docs.select(F.col(id_col).alias("id"), version, F.col(text_col).alias("text"))
     tests = items.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text")).distinct()
-    prints = tests.mapInArrow(_item_prints(window), "item string, text string, print long, length int")
+    tests = tests.withColumn("item_version", F.xxhash64("text"))
+    prints = tests.mapInArrow(_item_prints(window), "item string, item_version long, print long, length int")
     lengths = [r.length for r in prints.select("length").distinct().collect()]  # at most `window` numbers
 
     schema = schema_with(slim.select("id", "version"), "print long")
     found = slim.mapInArrow(_document_prints(lengths or [window]), schema)
-    suspects = (found.join(prints.drop("length"), "print").select("id", "version", "item", "text").distinct()
+    pairs = found.join(prints.drop("length"), "print").select("id", "version", "item", "item_version").distinct()
+    # Fingerprints name their item only. Its text is fetched once for each document that it is compared with.
+    texts = tests.select(F.col("item").alias("of_item"), F.col("item_version").alias("of_version"), "text")
+    suspects = (pairs.join(texts, F.col("item").eqNullSafe(F.col("of_item")) & (F.col("item_version") == F.col("of_version")))
                 .groupBy("id", "version").agg(F.collect_list(F.struct("item", "text")).alias("suspects")))
     rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id"), version)
     same = rows.id.eqNullSafe(suspects.id) & rows.version.eqNullSafe(suspects.version)
