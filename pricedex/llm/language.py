@@ -2,13 +2,14 @@
 
 For each language a tree of byte contexts holds how often each byte followed the last one, two or three
 bytes. A byte is coded in the longest context that has seen it. Where a context hasn't, the code pays
-for an escape and goes on in the next shorter one, down to a uniform choice. With the counts frozen after
-training, every (context, byte) has one code length. The trees are therefore flattened into one
-table per language, and the exact code length of a text is a sum of table entries. The language that codes
-the text shortest wins.
+for an escape and goes on in the next shorter one, down to a uniform choice. The language that codes a text
+shortest wins.
 
-Bytes are grouped into symbols first: white space and digits count as one symbol each, A-Z as a-z, and
-bytes that are rare in training share one symbol.
+With the counts frozen after training, every (context, byte) has one code length in each language. So the trees of all
+languages are kept as sorted arrays, one level for each length of context. The exact code length of a text is then a sum
+of looked-up numbers.
+
+White space counts as a space, every digit as 0 and A-Z as a-z. All other bytes stay as they are, in any script.
 """
 
 from __future__ import annotations
@@ -22,13 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricedex.llm.staging import schema_with
-from pricedex.llm.words import slices, text_bytes
+from pricedex.llm.words import SLICE_BYTES, slices
 
-#: Bytes of context, at most.
+#: Bytes of context, at most; a byte with its context then fits 32 bits.
 ORDER = 3
-#: Symbols told apart.
-SYMBOLS = 40
-#: Training texts per language, about; a bound on what the driver counts.
+#: Training texts per language, about.
 TEXTS_PER_LANGUAGE = 1_000
 UNKNOWN = "und"
 
@@ -41,79 +40,99 @@ def _fold() -> np.ndarray:
     return table
 
 
+_FOLD = _fold()
+
+
+def contexts(raw: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Each byte with the three before it, as one number; before a text stand spaces."""
+    folded = _FOLD[raw]
+    grams = folded.astype(np.uint32)
+    starts = at[:-1][at[1:] > at[:-1]]
+    sizes = np.diff(np.append(starts, len(raw)))
+    for back in range(1, ORDER + 1):
+        before = np.full(len(raw), 32, np.uint32)
+        before[back:] = folded[:-back]
+        for i in range(back):
+            before[starts[sizes > i] + i] = 32
+        grams |= before << np.uint32(8 * back)
+    return grams
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Place of each wanted number in the sorted ``keys``, -1 where it is missing."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, at, -1)
+
+
+@dataclass
+class Level:
+    """Contexts of one length. Rows of the two tables are languages."""
+    grams: np.ndarray     # context and byte, sorted
+    bits: np.ndarray      # code length of each of them
+    contexts: np.ndarray  # sorted
+    escapes: np.ndarray   # what a byte that no language saw in a context costs, beyond its code in the next shorter one
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
-    symbol: np.ndarray   # byte -> symbol
-    bits: np.ndarray     # language x (three symbols of context, symbol) -> code length
+    levels: list[Level]  # by length of context, from none
+
+    def bits(self, grams: np.ndarray, order: int = ORDER) -> np.ndarray:
+        """Code length in each language (row) of bytes with ``order`` bytes of context (columns)."""
+        if order < 0:
+            return np.full((len(self.languages), len(grams)), 8, np.float32)
+        level = self.levels[order]
+        at = _find(level.grams, grams)
+        out = level.bits.take(np.maximum(at, 0), axis=1)
+        new = np.flatnonzero(at < 0)
+        if len(new):
+            context = _find(level.contexts, grams[new] >> np.uint32(8))
+            escape = np.where(context < 0, np.float32(0), level.escapes.take(np.maximum(context, 0), axis=1))
+            out[:, new] = escape + self.bits(grams[new] & np.uint32((1 << 8 * order) - 1), order - 1)
+        return out
 
     def code_lengths(self, raw: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Bits that each text (row) takes in each language (column)."""
         out = np.zeros((len(at) - 1, len(self.languages)))
-        full = np.flatnonzero(at[1:] > at[:-1])
-        if len(full):
-            codes = _codes(self.symbol[raw], at)
-            for i in range(len(self.languages)):
-                out[full, i] = np.add.reduceat(self.bits[i][codes], at[full], dtype=np.float64)
+        grams = contexts(raw, at)
+        for lo in range(0, len(raw), SLICE_BYTES):  # a long text takes several steps, so memory stays bounded
+            bits = self.bits(grams[lo:lo + SLICE_BYTES])
+            edges = np.clip(at, lo, lo + bits.shape[1]) - lo
+            full = edges[1:] > edges[:-1]
+            out[full] += np.add.reduceat(bits, edges[:-1][full], axis=1, dtype=np.float64).T
         return out
 
 
-def _codes(symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Number of each byte with its context; before a text stand spaces (symbol 0)."""
-    codes = symbols.astype(np.int32)
-    starts = at[:-1][at[1:] > at[:-1]]
-    sizes = np.diff(np.append(starts, len(symbols)))
-    for back in range(1, ORDER + 1):
-        before = np.zeros(len(symbols), np.int32)
-        before[back:] = symbols[:-back]
-        for i in range(back):
-            before[starts[sizes > i] + i] = 0
-        codes += before * SYMBOLS**back
-    return codes
-
-
-def code_table(counts: np.ndarray) -> np.ndarray:
-    """Code lengths in bits of every (context, symbol) from how often each occurred.
+def fit(languages: list[str], language: np.ndarray, gram: np.ndarray, count: np.ndarray) -> LanguageModel:
+    """Freeze the contexts of all languages, given how often each ``gram`` occurred in each language (by its number).
 
-    Escapes follow PPM's method C: a context that saw n symbols of d kinds gives an escape the
-    probability d / (n + d).
+    Escapes follow PPM's method C: a context that saw n bytes of d kinds gives an escape the probability
+    d / (n + d). What the shorter context gives to bytes already seen can't occur after an escape, so it is left out.
     """
-    counts = counts.reshape([SYMBOLS] * (ORDER + 1)).astype(np.float64)
-    p = np.full(SYMBOLS, 1 / SYMBOLS)
+    model = LanguageModel(languages, [])
     for order in range(ORDER + 1):
-        seen = counts.sum(axis=tuple(range(ORDER - order)))
-        total, kinds = seen.sum(-1, keepdims=True), (seen > 0).sum(-1, keepdims=True)
-        spread = np.broadcast_to(p, seen.shape)
-        # What the shorter context gives to symbols already seen here can't occur after an escape.
-        left = np.where(seen > 0, 0, spread).sum(-1, keepdims=True)
-        escape = np.where(kinds == SYMBOLS, 0, kinds / np.maximum(total + kinds, 1))
-        known = np.where(kinds == SYMBOLS, seen / np.maximum(total, 1), seen / np.maximum(total + kinds, 1))
-        p = np.where(total == 0, spread, np.where(seen > 0, known, escape * spread / np.maximum(left, 1e-12)))
-    return -np.log2(np.maximum(p, 1e-12)).astype(np.float32).ravel()
-
-
-def fit(texts: pa.Table) -> LanguageModel | None:
-    """Count contexts in ``texts`` (columns ``lang`` and ``text``) and freeze them."""
-    languages = sorted(set(texts.column("lang").to_pylist()))
-    if not languages:
-        return None
-    by_language = {name: text_bytes(texts.filter(pa.compute.equal(texts["lang"], name))["text"].combine_chunks())
-                   for name in languages}
-    fold = _fold()
-    seen = np.zeros(256)
-    for raw, _ in by_language.values():
-        share = np.bincount(fold[raw], minlength=256)
-        seen += share / max(1, share.sum())
-    seen[32] = np.inf
-    frequent = np.argsort(-seen, kind="stable")[:SYMBOLS - 1]
-    number = np.full(256, SYMBOLS - 1, np.uint8)
-    number[frequent] = np.arange(len(frequent))
-    symbol = number[fold]
-    bits = []
-    for raw, at in by_language.values():
-        codes = _codes(symbol[raw], at)
-        bits.append(code_table(np.bincount(codes, minlength=SYMBOLS**(ORDER + 1))))
-    return LanguageModel(languages, symbol, np.stack(bits))
+        keys, place = np.unique(gram & np.uint32((1 << 8 * (order + 1)) - 1), return_inverse=True)
+        seen = np.zeros((len(languages), len(keys)))
+        np.add.at(seen, (language, place), count)
+        shorter = np.exp2(-model.bits(keys & np.uint32((1 << 8 * order) - 1), order - 1).astype(np.float64))
+        context, first, size = np.unique(keys >> np.uint32(8), return_index=True, return_counts=True)
+        total, kinds, left = (np.add.reduceat(x, first, axis=1) for x in (seen, (seen > 0).astype(float), np.where(seen > 0, shorter, 0)))
+        escape = np.where(total > 0, kinds / np.maximum(total + kinds, 1) / np.maximum(1 - left, 1e-12), 1)
+        known = seen / np.repeat(np.maximum(total + kinds, 1), size, axis=1)
+        p = np.where(seen > 0, known, np.repeat(escape, size, axis=1) * shorter)
+        model.levels.append(Level(keys, -np.log2(p).astype(np.float32), context, -np.log2(escape).astype(np.float32)))
+    return model
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for lo, raw, at in slices(batch.column("text")):
+            names = batch.column("lang").slice(lo, len(at) - 1).dictionary_encode()
+            language = np.repeat(names.indices.to_numpy().astype(np.int64), np.diff(at))
+            found, n = np.unique(language << 32 | contexts(raw, at), return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [names.dictionary.take(pa.array(found >> 32)), pa.array(found & 0xFFFFFFFF), pa.array(n.astype(np.int64))], ["lang", "gram", "n"])
 
 
 def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", key: Column | None = None,
@@ -121,15 +140,21 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", key:
     """Fit on a sample of about ``texts_per_language`` whole texts of each language in ``docs``.
 
     ``key`` decides which rows are drawn, by its hash. Rows without text or language are left out;
-    None if no row is left.
+    None if no text is left. Spark counts the contexts, so no text comes to the driver, only the distinct runs of four bytes.
     """
     rows = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), (F.xxhash64(text_col) if key is None else F.xxhash64(key)).alias("key"))
-    rows = rows.where("lang is not null and text is not null")
+    rows = rows.where("lang is not null and text <> ''")
     sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}  # one row per language
     drawn = F.lit(False)
     for name, n in sizes.items():
         drawn = drawn | ((F.col("lang") == name) & (F.pmod("key", F.lit(1 << 20)) <= int(min(1.0, texts_per_language / n) * (1 << 20))))
-    return fit(rows.where(drawn).select("lang", "text").toArrow())
+    counts = rows.where(drawn).select("lang", "text").mapInArrow(_count, "lang string, gram long, n long")
+    counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
+    if not len(counts):
+        return None
+    languages = sorted(set(counts["lang"].to_pylist()))
+    return fit(languages, pa.compute.index_in(counts["lang"], pa.array(languages)).to_numpy(),
+               counts["gram"].to_numpy().astype(np.uint32), counts["n"].to_numpy())
 
 
 def _has_letter(text: str | None) -> bool:
@@ -164,5 +189,5 @@ def identify(docs: DataFrame, model: LanguageModel | None, text_col: str = "text
     if model is None:
         return slim.select(F.col("rest").alias("doc"), F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("score"))
     schema = schema_with(slim.select(F.col("rest").alias("doc")), "language string, score double")
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # SYMBOLS ** 4 numbers per language
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # a number for each language and distinct run of up to four bytes
     return slim.mapInArrow(_predict(shared), schema)
