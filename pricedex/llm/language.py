@@ -6,7 +6,7 @@ for an escape and goes on in the next shorter one, down to a uniform choice. The
 shortest wins.
 
 With the counts frozen after training, every (context, byte) has one code length in each language. So the trees of all
-languages are kept as sorted arrays, one level for each length of context. The exact code length of a text is then a sum
+languages are kept as arrays, one level for each length of context. The exact code length of a text is then a sum
 of looked-up numbers.
 
 White space counts as a space, every digit as 0 and A-Z as a-z. All other bytes stay as they are, in any script.
@@ -58,19 +58,35 @@ def contexts(raw: np.ndarray, at: np.ndarray) -> np.ndarray:
     return grams
 
 
-def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Place of each wanted number in the sorted ``keys``, -1 where it is missing."""
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, at, -1)
+class Places:
+    """Places of numbers in a sorted array. A table by hash answers nearly always, a binary search where two numbers share a slot."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = keys
+        self.shift = np.uint32(32 - min(24, len(keys).bit_length() + 3))
+        self.slots = np.full(1 << (32 - int(self.shift)), -1, np.int32)
+        self.slots[self._slot(keys)] = np.arange(len(keys))
+
+    def _slot(self, numbers: np.ndarray) -> np.ndarray:
+        return (numbers * np.uint32(0x9E3779B1)) >> self.shift
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """Place of each wanted number, -1 where it is missing."""
+        at = self.slots[self._slot(wanted)]
+        other = np.flatnonzero((at >= 0) & (self.keys[at] != wanted))
+        if len(other):
+            place = np.minimum(np.searchsorted(self.keys, wanted[other]), len(self.keys) - 1)
+            at[other] = np.where(self.keys[place] == wanted[other], place, -1)
+        return at
 
 
 @dataclass
 class Level:
     """Contexts of one length. Rows of the two tables are languages."""
-    grams: np.ndarray     # context and byte, sorted
-    bits: np.ndarray      # code length of each of them
-    contexts: np.ndarray  # sorted
-    escapes: np.ndarray   # what a byte that no language saw in a context costs, beyond its code in the next shorter one
+    grams: Places        # context and byte
+    bits: np.ndarray     # code length of each of them
+    contexts: Places
+    escapes: np.ndarray  # what a byte that no language saw in a context costs, beyond its code in the next shorter one
 
 
 @dataclass
@@ -83,11 +99,11 @@ class LanguageModel:
         if order < 0:
             return np.full((len(self.languages), len(grams)), 8, np.float32)
         level = self.levels[order]
-        at = _find(level.grams, grams)
+        at = level.grams.find(grams)
         out = level.bits.take(np.maximum(at, 0), axis=1)
         new = np.flatnonzero(at < 0)
         if len(new):
-            context = _find(level.contexts, grams[new] >> np.uint32(8))
+            context = level.contexts.find(grams[new] >> np.uint32(8))
             escape = np.where(context < 0, np.float32(0), level.escapes.take(np.maximum(context, 0), axis=1))
             out[:, new] = escape + self.bits(grams[new] & np.uint32((1 << 8 * order) - 1), order - 1)
         return out
@@ -100,7 +116,7 @@ class LanguageModel:
             bits = self.bits(grams[lo:lo + SLICE_BYTES])
             edges = np.clip(at, lo, lo + bits.shape[1]) - lo
             full = edges[1:] > edges[:-1]
-            out[full] += np.add.reduceat(bits, edges[:-1][full], axis=1, dtype=np.float64).T
+            out[full] += np.add.reduceat(bits.astype(np.float64), edges[:-1][full], axis=1).T
         return out
 
 
@@ -121,7 +137,7 @@ def fit(languages: list[str], language: np.ndarray, gram: np.ndarray, count: np.
         escape = np.where(total > 0, kinds / np.maximum(total + kinds, 1) / np.maximum(1 - left, 1e-12), 1)
         known = seen / np.repeat(np.maximum(total + kinds, 1), size, axis=1)
         p = np.where(seen > 0, known, np.repeat(escape, size, axis=1) * shorter)
-        model.levels.append(Level(keys, -np.log2(p).astype(np.float32), context, -np.log2(escape).astype(np.float32)))
+        model.levels.append(Level(Places(keys), -np.log2(p).astype(np.float32), Places(context), -np.log2(escape).astype(np.float32)))
     return model
 
 
