@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from pricedex.functions import scalars as S
 from pricedex.operators import exports as X
+from pricedex.operators.joins import lookup_join
 from pricedex.operators.numbering import number_rows
 
 KEY = ["full_date", "group_id"]
@@ -45,27 +46,43 @@ def unique_loadable(lines: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def held_keys(facts: DataFrame, months: DataFrame) -> DataFrame:
-    """(full_date, group_id) of the facts, by the month dimension."""
+    """(full_date, group_id) of the facts, by the month dimension; keys of several facts repeat."""
     return (
         facts.filter(F.col("group_id").isNotNull())
         .join(F.broadcast(months.select("date_id", "full_date")), "date_id")
         .select(*KEY)
-        .distinct()
     )
 
 
-def delivery_keys(lines: DataFrame, groups: DataFrame, held: DataFrame) -> DataFrame:
-    """Per delivery and new key: the loadable lines of that key, whether one overflows, and the value.
+#: Landed lines per task of a step that sorts the loadable ones among them, so that more lines mean more tasks, not larger ones.
+LINES_PER_TASK = 1 << 20
+
+
+def new_key_lines(loadable: DataFrame, held: DataFrame, delivery: list[str], n_lines: int) -> DataFrame:
+    """Loadable lines whose key is not ``held``, in line order within each key of a delivery (told apart by ``delivery``).
+
+    ``nth_line`` counts the different lines of the key up to this one, and ``next_line`` is the number of the row after it,
+    NULL for the last. Exact copies of a line are equal in every column and lie side by side, so a row is the last copy of its
+    line if ``next_line`` is another number. That takes one sort and no table of all lines seen. ``n_lines`` is the size of
+    the landed table, by which the lines are dealt over tasks.
+    """
+    tasks = max(int(loadable.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-n_lines // LINES_PER_TASK))
+    rows = loadable.select(*delivery, "line_no", *KEY, "index_value", "overflow").repartition(tasks, *KEY)
+    # An anti join would move below the repartitioning, and its own shuffle may be merged into few large tasks.
+    fresh = rows.join(held.withColumn("_held", F.lit(True)), KEY, "left").filter(F.col("_held").isNull()).drop("_held")
+    in_order = Window.partitionBy(*KEY, *delivery).orderBy("line_no")
+    return fresh.withColumns({
+        "nth_line": F.dense_rank().over(in_order).cast("long"), "next_line": F.lead("line_no").over(in_order)})
+
+
+def delivery_keys(lines: DataFrame, groups: DataFrame, held: DataFrame, order: DataFrame) -> DataFrame:
+    """Per delivery of ``order`` and new key: seq, the key, its number of loadable lines, and overflow and value of the last one.
 
     ``held`` keys are dropped here, so every row is a key the delivery would have to insert.
     """
-    loadable = unique_loadable(lines, groups)
-    fresh = loadable.join(held, KEY, "left_anti")
-    return fresh.groupBy(*X.DELIVERY, *KEY).agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.max(F.col("overflow").cast("int")).cast("boolean").alias("overflow"),
-        F.min("index_value").alias("index_value"),
-    )
+    numbered = lookup_join(X.loadable_lines(lines, groups), order, X.DELIVERY, salt_by=["line_no"])
+    fresh = new_key_lines(numbered, held, ["seq"], lines.count())
+    return fresh.filter(F.col("next_line").isNull()).select("seq", *KEY, F.col("nth_line").alias("n_lines"), "overflow", "index_value")
 
 
 EXTENT = ["first_line", "last_line", "line_count"]
@@ -133,11 +150,10 @@ def plan_loads(lines: DataFrame, groups: DataFrame, held: DataFrame, order: Data
     Returns ``(runs, inserts)``: one row per delivery (file_name, landed_at, seq, status,
     rows_inserted) and one row per inserted key (full_date, group_id, index_value, seq).
     """
-    pairs = delivery_keys(lines, groups, held).join(order, X.DELIVERY).checkpoint(eager=True)
+    pairs = delivery_keys(lines, groups, held, order).checkpoint(eager=True)
     status = _resolve_statuses(order, pairs)
-    ok_pairs = pairs.join(status.filter(F.col("status") == SUCCESS), "seq", "left_semi")
-    first = ok_pairs.groupBy(*KEY).agg(F.min("seq").alias("seq"))
-    inserts = ok_pairs.join(first, [*KEY, "seq"]).select(*KEY, "index_value", "seq")
+    ok_pairs = lookup_join(pairs, status.filter(F.col("status") == SUCCESS).select("seq"), ["seq"], salt_by=KEY)
+    inserts = ok_pairs.groupBy(*KEY).agg(F.min_by("index_value", "seq").alias("index_value"), F.min("seq").alias("seq"))
     inserts = inserts.checkpoint(eager=True)
     counts = inserts.groupBy("seq").agg(F.count(F.lit(1)).alias("rows_inserted"))
     runs = (

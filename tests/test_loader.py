@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from fractions import Fraction
 
 import pytest
@@ -10,6 +11,8 @@ import bruteforce as B
 from landed import data_dir
 
 from pricedex import catalog
+from pricedex.functions import scalars as S
+from pricedex.operators import loading as L
 
 
 def _frac(v):
@@ -162,3 +165,24 @@ def test_clustered_facts_let_a_range_read_skip_files(spark):
             of_month += rg.num_rows * (ds.min <= 320 <= ds.max)
     assert total == B.read(root, "cpi_facts").shape[0]
     assert of_group <= total / 8 and of_month <= total / 4
+
+
+def _export(spark, *lines):
+    """Made-up lines (file, line number, month, value) of one group, with its table of groups."""
+    stamp = dt.datetime(2024, 1, 1)
+    rows = [(f, n, S.CHOSEN_LABEL, month, "Food", value, stamp) for f, n, month, value in lines]
+    columns = "file_name string, line_no long, statistic_label string, month_year_text string, commodity_group string, value_text string, landed_at timestamp"
+    return spark.createDataFrame(rows, columns), spark.createDataFrame([(1, "Food")], "group_id long, group_name string")
+
+
+def test_keys_of_more_lines_are_dealt_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(L, "LINES_PER_TASK", 1, raising=False)
+    lines, groups = _export(
+        spark, *[("a", n, "2020 January", "1.5") for n in (2, 2, 2)], *[("a", n, "2020 February", "2.5") for n in (3, 4, 4)],
+        *[("a", n, "2020 March", "999999999") for n in (5, 5)], ("a", 6, "2020 April", "3.5"), ("b", 2, "2020 January", "1.7"), ("b", 3, "2020 May", "4"))
+    held = spark.createDataFrame([(dt.date(2020, 4, 1), 1)] * 2, "full_date date, group_id long")
+    keys = L.delivery_keys(lines, groups, held, L.delivery_order(lines.select("file_name", "landed_at").distinct()))
+    assert keys.rdd.getNumPartitions() == 11
+    got = {(r.seq, r.full_date.month): (r.n_lines, r.overflow, _frac(r.index_value)) for r in keys.collect()}
+    assert got == {(1, 1): (1, False, Fraction(3, 2)), (1, 2): (2, False, Fraction(5, 2)), (1, 3): (1, True, None),
+                   (2, 1): (1, False, Fraction(17, 10)), (2, 5): (1, False, Fraction(4))}
