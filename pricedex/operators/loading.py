@@ -38,13 +38,6 @@ SUCCESS, FAILED = "SUCCESS", "FAILED"
 LOAD_ERROR = "SQL exception during load"
 
 
-def unique_loadable(lines: DataFrame, groups: DataFrame) -> DataFrame:
-    """Loadable lines, one row per line of a delivery: exact copies (same file, arrival and line
-    number) collapse. Copies are equal in every column, so they pass or fail the rules together
-    and the rules are applied first; only the few surviving lines are shuffled to deduplicate."""
-    return X.loadable_lines(lines, groups).dropDuplicates(X.LINE_KEY)
-
-
 def held_keys(facts: DataFrame, months: DataFrame) -> DataFrame:
     """(full_date, group_id) of the facts, by the month dimension; keys of several facts repeat."""
     return (
@@ -175,18 +168,14 @@ def until_failure(runs: DataFrame, inserts: DataFrame) -> tuple[DataFrame, DataF
 
 def batch_failure_causes(lines: DataFrame, groups: DataFrame, months: DataFrame, facts: DataFrame) -> DataFrame:
     """Per delivery judged alone against the given facts: repeated new keys and oversized values."""
-    held = held_keys(facts, months)
-    loadable = unique_loadable(lines, groups).join(held, KEY, "left_anti")
-    repeated = (
-        loadable.groupBy(*X.DELIVERY, *KEY)
-        .agg(F.count(F.lit(1)).alias("n_lines"))
-        .filter(F.col("n_lines") >= 2)
-        .select(*X.DELIVERY, F.lit("repeated_key").alias("cause"), *KEY, "n_lines")
-    )
-    oversized = loadable.filter(F.col("overflow")).select(
-        *X.DELIVERY, F.lit("oversized_value").alias("cause"), *KEY, F.lit(1).cast("long").alias("n_lines")
-    )
-    return repeated.unionByName(oversized)
+    fresh = new_key_lines(X.loadable_lines(lines, groups), held_keys(facts, months), X.DELIVERY, lines.count())
+    last_of_key = F.col("next_line").isNull()
+    last_copy = last_of_key | (F.col("next_line") != F.col("line_no"))
+    causes = F.array_compact(F.array(
+        F.when(last_of_key & (F.col("nth_line") >= 2), F.struct(F.lit("repeated_key").alias("cause"), F.col("nth_line").alias("n_lines"))),
+        F.when(last_copy & F.col("overflow"), F.struct(F.lit("oversized_value").alias("cause"), F.lit(1).cast("long").alias("n_lines"))),
+    ))
+    return fresh.select(*X.DELIVERY, *KEY, F.inline(causes)).select(*X.DELIVERY, "cause", *KEY, "n_lines")
 
 
 def ignored_revisions(lines: DataFrame, groups: DataFrame, months: DataFrame, facts: DataFrame) -> DataFrame:

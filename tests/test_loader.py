@@ -186,3 +186,18 @@ def test_keys_of_more_lines_are_dealt_over_more_tasks(spark, monkeypatch):
     got = {(r.seq, r.full_date.month): (r.n_lines, r.overflow, _frac(r.index_value)) for r in keys.collect()}
     assert got == {(1, 1): (1, False, Fraction(3, 2)), (1, 2): (2, False, Fraction(5, 2)), (1, 3): (1, True, None),
                    (2, 1): (1, False, Fraction(17, 10)), (2, 5): (1, False, Fraction(4))}
+
+
+def test_failure_causes_of_more_lines_are_found_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(L, "LINES_PER_TASK", 1, raising=False)
+    lines, groups = _export(
+        spark, *[("a", n, "2020 January", "1.5") for n in (2, 2)], *[("a", n, "2020 February", "2.5") for n in (3, 4, 4)],
+        *[("a", n, "2020 March", "999999999") for n in (5, 5)], *[("a", n, "2020 April", "3.5") for n in (6, 7)],
+        *[("b", n, "2020 May", "999999999") for n in (2, 2, 3)], ("b", 4, "2020 February", "2.5"))
+    months = spark.createDataFrame([(4, dt.date(2020, 4, 1))], "date_id long, full_date date")
+    facts = spark.createDataFrame([(4, 1), (4, 1)], "date_id long, group_id long")
+    causes = L.batch_failure_causes(lines, groups, months, facts)
+    assert causes.rdd.getNumPartitions() == 13
+    assert sorted((r.file_name, r.cause, r.full_date.month, r.n_lines) for r in causes.collect()) == [
+        ("a", "oversized_value", 3, 1), ("a", "repeated_key", 2, 2),
+        ("b", "oversized_value", 5, 1), ("b", "oversized_value", 5, 1), ("b", "repeated_key", 5, 2)]
